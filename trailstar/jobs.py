@@ -81,3 +81,269 @@ def fact_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dim_user_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _star(spark, sf_dir).dim_user
+
+
+def treasure_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _star(spark, sf_dir).treasure_profile
+
+
+def load_dim_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _star(spark, sf_dir).dim_day
+
+
+def load_dim_treasure_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _star(spark, sf_dir).dim_treasure_type
+
+
+def load_dim_rain(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _star(spark, sf_dir).dim_rain
+
+
+def refresh_treasure_type_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _star(spark, sf_dir).treasure_type_summary
+
+
+def load_weather_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _star(spark, sf_dir).weather_history
+
+
+def dedupe_treasure_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _star(spark, sf_dir).logs
+
+
+def treasure_type_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans.treasures import dim_treasure_type, treasure_type_filter as pick
+    return pick(dim_treasure_type(spark))
+
+
+def run_geocaching_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import loads
+    from trailstar.plans.geocaching import _run_tag, geocaching_star
+    from trailstar.session import run_folder
+    from trailstar.store import TableStore
+
+    store = TableStore(spark, f"{run_folder(spark)}/geocaching")
+    geocaching_star(spark, sf_dir, store)
+    return loads.run_geocaching_load(spark, RawTables(spark, sf_dir), store, run_id=_run_tag(sf_dir))
+
+
+# users --------------------------------------------------------------------------------------
+
+def user_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import users
+    return users.user_profile(RawTables(spark, sf_dir))
+
+
+def user_profile_all(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import users
+    return users.user_profile_all(RawTables(spark, sf_dir))
+
+
+def load_dim_user_initial(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import users
+    raw = RawTables(spark, sf_dir)
+    first = users.extract_dates(raw.hunters)[0]
+    p = users.profiles(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
+                       dates=[first], strict=True)
+    return users.dim_user_initial(p.drop("extract_date"))
+
+
+def load_dim_user_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dimension after merging the second extract into the first load."""
+    from trailstar.plans import users
+    raw = RawTables(spark, sf_dir)
+    dates = users.extract_dates(raw.hunters)
+    p = users.profiles(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
+                       dates=dates, strict=True).checkpoint(eager=True)
+    return users.dim_user_history(spark, p, dates, upto=dates[min(1, len(dates) - 1)])
+
+
+def load_dim_user_append_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import users
+    raw = RawTables(spark, sf_dir)
+    dates = users.extract_dates(raw.hunters)
+    p = users.profiles_all(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
+                           dates=dates)
+    return users.dim_user_append_version(p, dates)
+
+
+def assign_surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.operators.keys import assign_dense_keys
+    ids = RawTables(spark, sf_dir).hunters.select("id").distinct()
+    return assign_dense_keys(ids, ["id"], "user_sk", start=0)
+
+
+def hunter_extract_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import users
+    return users.hunter_extract_diff(RawTables(spark, sf_dir).hunters)
+
+
+# quality ------------------------------------------------------------------------------------
+
+def check_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import quality
+    return quality.check_constraints(spark, RawTables(spark, sf_dir))
+
+
+def validate_treasure_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import quality
+    raw = RawTables(spark, sf_dir)
+    return quality.validate_logs(raw.treasure_log, raw.hunters, raw.treasures)
+
+
+# weather ------------------------------------------------------------------------------------
+
+def top_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import weather
+    raw = RawTables(spark, sf_dir)
+    return weather.top_cities(raw.treasure_log, raw.treasures, raw.cities)
+
+
+def weather_month_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import weather
+    raw = RawTables(spark, sf_dir)
+    return weather.month_windows(weather.top_cities(raw.treasure_log, raw.treasures, raw.cities))
+
+
+def weather_gap_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import weather
+    return weather.weather_gap_fill(RawTables(spark, sf_dir).weather_responses)
+
+
+# geography ----------------------------------------------------------------------------------
+
+def _parsed(spark, sf_dir):
+    from trailstar.sources import xml_geo
+    return xml_geo.parse_documents(RawTables(spark, sf_dir).geo_xml_files)
+
+
+def xml_countries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.sources import xml_geo
+    return xml_geo.countries(_parsed(spark, sf_dir)).drop("file_name")
+
+
+def xml_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.sources import xml_geo
+    return xml_geo.cities(_parsed(spark, sf_dir))
+
+
+def xml_cities_by_country_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.sources import xml_geo
+    return xml_geo.cities_by_country_name(_parsed(spark, sf_dir), RawTables(spark, sf_dir).countries)
+
+
+def import_geography_xml(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import geography
+    return geography.import_geography(RawTables(spark, sf_dir).geo_xml_files)["cities"]
+
+
+def reconcile_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import geography
+    return geography.reconcile(RawTables(spark, sf_dir).countries, xml_countries(spark, sf_dir),
+                               ["code", "code3", "name"])
+
+
+def reconcile_city(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import geography
+    return geography.reconcile(RawTables(spark, sf_dir).cities, xml_cities(spark, sf_dir),
+                               ["city_id", "city_name"])
+
+
+def export_load_script(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import geography
+    return geography.load_script(RawTables(spark, sf_dir).geo_xml_files)
+
+
+# documents ----------------------------------------------------------------------------------
+
+def treasure_stage_flat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import documents
+    raw = RawTables(spark, sf_dir)
+    return documents.treasure_stage_flat(raw.treasures, raw.cities, raw.countries,
+                                         raw.treasure_stages, raw.stages)
+
+
+def export_treasure_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import documents
+    return documents.treasure_documents(treasure_stage_flat(spark, sf_dir))
+
+
+# sales --------------------------------------------------------------------------------------
+
+def _sales(spark, sf_dir, loaded_before=None, *, default=True):
+    from trailstar.plans import calendar, sales
+    raw = RawTables(spark, sf_dir)
+    dim_date = calendar.dim_day_quarter(raw.rep_orders).checkpoint(eager=True)
+    reps = sales.dim_sales_rep(spark, raw.sales_reps)
+    c = sales.DEFAULT_LOADED_BEFORE if default else loaded_before
+    resolved = sales.resolve_orders(sales.candidate_orders(raw.rep_orders, c), dim_date, reps)
+    return dim_date, reps, resolved
+
+
+def load_dim_day_quarter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import calendar
+    return calendar.dim_day_quarter(RawTables(spark, sf_dir).rep_orders)
+
+
+def load_dim_sales_rep_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import sales
+    return sales.dim_sales_rep(spark, RawTables(spark, sf_dir).sales_reps)
+
+
+def latest_rep_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import sales
+    return sales.latest_rep_extract(RawTables(spark, sf_dir).sales_reps)
+
+
+def load_fact_sales_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import sales
+    return sales.sales_facts(_sales(spark, sf_dir)[2])
+
+
+def sales_fact_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import sales
+    return sales.sales_rejects(_sales(spark, sf_dir)[2])
+
+
+def sales_revenue_by_office_quarter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import sales
+    dim_date, reps, resolved = _sales(spark, sf_dir, None, default=False)
+    return sales.revenue_by_office_quarter(sales.sales_facts(resolved), dim_date, reps)
+
+
+def run_sales_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import loads
+    from trailstar.session import scratch_path
+    from trailstar.store import TableStore
+    return loads.run_sales_load(spark, RawTables(spark, sf_dir),
+                                TableStore(spark, scratch_path(spark, "sales")))
+
+
+# approximate aggregates ---------------------------------------------------------------------
+
+def approx_distinct_finders_by_treasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from trailstar.operators.sketches import approx_distinct_per_key
+    logs = RawTables(spark, sf_dir).treasure_log.filter(F.col("log_type") == 2)
+    return approx_distinct_per_key(logs, "treasure_id", "hunter_id").withColumnRenamed(
+        "estimate", "finders")
+
+
+def approx_duration_percentiles_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from trailstar.operators.sketches import approx_quantiles
+    star = _star(spark, sf_dir)
+    rows = star.fact.join(star.dim_user.select(F.col("user_sk").alias("dim_user_sk"),
+                                               "experience_level"), "dim_user_sk")
+    q = approx_quantiles(rows, "experience_level", "duration", [0.5, 0.9])
+    return q.select("experience_level", F.col("n").alias("facts"),
+                    F.col("_q")[0].cast("double").alias("p50"),
+                    F.col("_q")[1].cast("double").alias("p90"))
+
+
+def approx_top_treasures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from trailstar.operators.sketches import heavy_hitters
+    logs = (RawTables(spark, sf_dir).treasure_log.filter(F.col("log_type") == 2)
+            .dropDuplicates(["id"]))
+    return heavy_hitters(logs, "treasure_id", 0.01, 20).withColumnRenamed("estimate", "est_finds")

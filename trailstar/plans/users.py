@@ -58,7 +58,7 @@ def logs_per_extract(logs: DataFrame, dates: list[_dt.date], found_only: bool) -
     if found_only:
         logs = logs.filter(F.col("log_type") == 2)
     edates = F.array(*[F.lit(d) for d in dates])
-    bucket = F.element_at(F.filter(edates, lambda e: e >= F.to_date("log_time")), 1)
+    bucket = F.try_element_at(F.filter(edates, lambda e: e >= F.to_date("log_time")), F.lit(1))
     per_bucket = (logs.filter(F.col("log_time").isNotNull())
                   .select("hunter_id", "log_time", bucket.alias("_bucket"))
                   .filter(F.col("_bucket").isNotNull())

@@ -24,28 +24,35 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._catalog_path = f"{self.root}/_catalog"
+        self._rows = None  # catalog rows, read once and kept current by this instance
 
     # catalog -------------------------------------------------------------------------------
     def _catalog(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_CATALOG_SCHEMA).json(self._catalog_path)
-        except Exception:
-            return None
+        except Exception as err:  # no catalog yet: nothing committed
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def _all(self) -> list:
+        if self._rows is None:
+            cat = self._catalog()
+            self._rows = [] if cat is None else [r.asDict() for r in
+                                                 cat.orderBy("committed_at", "path").collect()]
+        return self._rows
 
     def _entries(self, table_name: str, kind: str | None = None) -> list:
-        cat = self._catalog()
-        if cat is None:
-            return []
-        q = cat.filter(F.col("table_name") == table_name)
-        if kind:
-            q = q.filter(F.col("kind") == kind)
-        return q.orderBy("committed_at", "path").collect()
+        return [r for r in self._all()
+                if r["table_name"] == table_name and (kind is None or r["kind"] == kind)]
 
     def _commit(self, table_name: str, kind: str, path: str, tag: str, rows: int) -> None:
-        row = [(table_name, kind, path, tag, int(rows), _dt.datetime.now(_dt.timezone.utc)
-                .replace(tzinfo=None))]
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        row = [(table_name, kind, path, tag, int(rows), now)]
         (self.spark.createDataFrame(row, _CATALOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._catalog_path))
+        self._all().append(dict(table_name=table_name, kind=kind, path=path, tag=tag,
+                                rows=int(rows), committed_at=now))
 
     def committed_tags(self, table_name: str) -> set[str]:
         return {r["tag"] for r in self._entries(table_name)}
