@@ -347,3 +347,57 @@ def approx_top_treasures(spark: SparkSession, sf_dir: str) -> DataFrame:
     logs = (RawTables(spark, sf_dir).treasure_log.filter(F.col("log_type") == 2)
             .dropDuplicates(["id"]))
     return heavy_hitters(logs, "treasure_id", 0.01, 20).withColumnRenamed("estimate", "est_finds")
+
+
+# streams ------------------------------------------------------------------------------------
+
+def _stream_paths(spark, name):
+    from trailstar.session import scratch_path
+    from trailstar.store import TableStore
+    root = scratch_path(spark, name)
+    return TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+
+
+def stream_fact_treasure_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.streaming import jobs as streams
+    from trailstar.streaming.runner import table_stream
+    raw = RawTables(spark, sf_dir)
+    store, ckpt = _stream_paths(spark, "stream-fact")
+    return streams.stream_fact_treasure_found(table_stream(spark, sf_dir, "treasure_log"),
+                                              _star(spark, sf_dir), raw.treasures, raw.cities,
+                                              store, ckpt)
+
+
+def stream_hourly_finds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.streaming import jobs as streams
+    from trailstar.streaming.runner import table_stream
+    store, ckpt = _stream_paths(spark, "stream-hourly")
+    return streams.stream_hourly_finds(table_stream(spark, sf_dir, "treasure_log"), store, ckpt)
+
+
+def stream_weather_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.streaming import jobs as streams
+    from trailstar.streaming.runner import table_stream
+    store, ckpt = _stream_paths(spark, "stream-weather")
+    return streams.stream_weather_history(table_stream(spark, sf_dir, "weather_responses"),
+                                          store, ckpt)
+
+
+def stream_sales_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import calendar, sales
+    from trailstar.streaming import jobs as streams
+    from trailstar.streaming.runner import table_stream
+    raw = RawTables(spark, sf_dir)
+    dim_date = calendar.dim_day_quarter(raw.rep_orders).checkpoint(eager=True)
+    reps = sales.dim_sales_rep(spark, raw.sales_reps)
+    store, ckpt = _stream_paths(spark, "stream-sales")
+    return streams.stream_sales_fact_append(table_stream(spark, sf_dir, "rep_orders"), dim_date,
+                                            reps, store, ckpt)
+
+
+def stream_user_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.streaming import jobs as streams
+    from trailstar.streaming.runner import table_stream
+    store, ckpt = _stream_paths(spark, "stream-users")
+    return streams.stream_user_dimension(spark, table_stream(spark, sf_dir, "hunters"),
+                                         RawTables(spark, sf_dir), store, ckpt)
