@@ -401,3 +401,8 @@ def stream_user_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, ckpt = _stream_paths(spark, "stream-users")
     return streams.stream_user_dimension(spark, table_stream(spark, sf_dir, "hunters"),
                                          RawTables(spark, sf_dir), store, ckpt)
+
+
+def predict_find_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans import predict
+    return predict.predict_find_duration(_star(spark, sf_dir))
