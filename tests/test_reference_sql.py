@@ -38,10 +38,14 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, job, sql):
-    df = job(spark, sf01)
-    cols, expected = duck(sf01, sql, TABLES)
+def test_matches_reference_sql(spark, scale, name, job, sql):
+    import os
+    from conftest import data_root
+    folder = os.path.join(data_root(), scale)
+    df = job(spark, folder)
+    cols, expected = duck(folder, sql, TABLES)
     assert df.columns == cols, (df.columns, cols)
     got = bag(df.collect(), cols)
     want = bag(expected, cols)
