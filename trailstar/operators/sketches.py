@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``value`` per ``key`` (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct ``value`` per ``key`` with a mergeable HyperLogLog sketch.
 
-    With rsd 0.01 the sketch has 2^14 registers, so counts up to a few hundred are exact after
-    rounding (linear counting has almost no collisions there).
+    The DataSketches HLL sketch keeps a list of hashed coupons while a group is small, so
+    small counts come out exact, and switches to 2^lg_k registers only for large groups
+    (relative error about 1.04 / sqrt(2^lg_k), under 1% at lg_k 14).  Sketches merge
+    map-side, so a hot key is summarised in every task before the shuffle.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias("estimate"))
+    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probabilities: list[float],
