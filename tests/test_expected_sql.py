@@ -4,7 +4,7 @@ import pytest
 
 from helpers import bag, duck
 from trailstar import jobs
-from trailstar.plans import reference_sql as R
+from trailstar.plans import expected_sql as R
 
 TABLES = ["countries", "cities", "hunters", "treasures", "stages", "treasure_stages",
           "treasure_log", "weather_responses", "sales_reps", "rep_orders"]
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_expected_sql(spark, scale, name, job, sql):
     import os
     from conftest import data_root
     folder = os.path.join(data_root(), scale)
