@@ -103,11 +103,15 @@ def test_load_script_recreates_rows(spark):
     script = geography.load_script(_files(spark)).collect()
     assert sum(r["kind"] == "country" for r in script) == 3
     assert sum(r["kind"] == "city" for r in script) == 3
+    import tempfile
+    where = tempfile.mkdtemp(prefix="load-script-")
     spark.sql("DROP TABLE IF EXISTS country2")
     spark.sql("DROP TABLE IF EXISTS city2")
-    spark.sql("CREATE TABLE country2 (code string, code3 string, name string) USING parquet")
+    spark.sql("CREATE TABLE country2 (code string, code3 string, name string) USING parquet "
+              f"LOCATION '{where}/country2'")
     spark.sql("CREATE TABLE city2 (city_id binary, city_name string, latitude double, "
-              "longitude double, postal_code string, country_code string) USING parquet")
+              "longitude double, postal_code string, country_code string) USING parquet "
+              f"LOCATION '{where}/city2'")
     for r in script:
         spark.sql(r["statement"].rstrip(";"))
     parsed = xml_geo.parse_documents(_files(spark))
