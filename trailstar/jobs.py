@@ -363,9 +363,10 @@ def stream_fact_treasure_found(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.streaming.runner import table_stream
     raw = RawTables(spark, sf_dir)
     store, ckpt = _stream_paths(spark, "stream-fact")
-    return streams.stream_fact_treasure_found(table_stream(spark, sf_dir, "treasure_log"),
-                                              _star(spark, sf_dir), raw.treasures, raw.cities,
-                                              store, ckpt)
+    out = streams.stream_fact_treasure_found(table_stream(spark, sf_dir, "treasure_log"),
+                                             _star(spark, sf_dir), raw.treasures, raw.cities,
+                                             store, ckpt)
+    return out.drop("creation_date")
 
 
 def stream_hourly_finds(spark: SparkSession, sf_dir: str) -> DataFrame:
