@@ -35,6 +35,8 @@ CASES = [
     ("user_profile_all", jobs.user_profile_all, R.USER_PROFILE_ALL),
     ("assign_surrogate_keys", jobs.assign_surrogate_keys, R.ASSIGN_SURROGATE_KEYS),
     ("sales_fact_rejects", jobs.sales_fact_rejects, R.SALES_FACT_REJECTS),
+    ("sales_revenue_by_office_quarter", jobs.sales_revenue_by_office_quarter,
+     R.SALES_REVENUE_BY_OFFICE_QUARTER),
 ]
 
 

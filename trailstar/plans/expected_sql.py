@@ -263,3 +263,16 @@ judged AS (
 SALES_FACT_REJECTS = SALES_CANDIDATES_CTE.format(c="2025-01-01") + """
 SELECT order_id, reason FROM judged WHERE reason IS NOT NULL
 """
+
+# A rep's active row always carries the office of the rep's latest extract: an unchanged office
+# keeps the row, a changed one opens a row with the new office.
+SALES_REVENUE_BY_OFFICE_QUARTER = SALES_CANDIDATES_CTE.format(c="0001-01-01") + """,
+latest AS (SELECT DISTINCT ON (sales_rep_id) sales_rep_id, office FROM sales_reps
+           ORDER BY sales_rep_id, extract_date DESC)
+SELECT CAST(year(j.order_date) AS INTEGER) AS year,
+       CAST((month(j.order_date) - 1) // 3 + 1 AS INTEGER) AS quarter, l.office,
+       CAST(sum(j.amount) AS DECIMAL(28, 2)) AS revenue, count(*) AS orders
+FROM judged j JOIN latest l USING (sales_rep_id)
+WHERE j.reason IS NULL
+GROUP BY 1, 2, 3
+"""
