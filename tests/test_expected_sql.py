@@ -37,6 +37,7 @@ CASES = [
     ("sales_fact_rejects", jobs.sales_fact_rejects, R.SALES_FACT_REJECTS),
     ("sales_revenue_by_office_quarter", jobs.sales_revenue_by_office_quarter,
      R.SALES_REVENUE_BY_OFFICE_QUARTER),
+    ("approx_top_treasures", jobs.approx_top_treasures, R.APPROX_TOP_TREASURES),
 ]
 
 

@@ -276,3 +276,14 @@ FROM judged j JOIN latest l USING (sales_rep_id)
 WHERE j.reason IS NULL
 GROUP BY 1, 2, 3
 """
+
+# Heavy hitters are counted exactly: the 20 largest treasures holding at least 1% of the
+# distinct found logs, ties broken by treasure id.
+APPROX_TOP_TREASURES = """
+WITH f AS (SELECT DISTINCT ON (id) treasure_id FROM treasure_log WHERE log_type = 2),
+c AS (SELECT treasure_id, count(*) AS n FROM f GROUP BY treasure_id),
+t AS (SELECT sum(n) AS total FROM c)
+SELECT treasure_id, CAST(n AS DOUBLE) AS est_finds FROM c, t
+WHERE n >= total * 0.01
+ORDER BY n DESC, treasure_id LIMIT 20
+"""
