@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,12 +28,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and stage intermediate tables there, so it must be a folder that every
-    executor can reach (HDFS, object store, shared mount).  The setting is read from the
-    session; callers that run locally set it before calling any job.
+    executor can reach (HDFS, object store, shared mount).  Where it is unset, a local session
+    gets a new temporary folder; on a cluster that is an error, as executors could not read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") \
+            and not spark.sparkContext.master.startswith("local-cluster"):
+        root = tempfile.mkdtemp(prefix="trailstar-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trailstar.schemas import RAW_SCHEMAS
+from trailstar.session import configure
 
 
 class SchemaMismatch(ValueError):
@@ -51,6 +52,7 @@ class RawTables:
 
     def __init__(self, spark: SparkSession, base_dir: str, verify: bool = True):
         self.spark = spark
+        configure(spark)
         self.base_dir = base_dir
         self.verify = verify
         self._cache: dict[str, DataFrame] = {}
