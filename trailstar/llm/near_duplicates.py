@@ -91,8 +91,27 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id long, n_shingles long, name binary, signature binary")
 
 
+class Forest:
+    """Groups of ids; tells which links join two groups, so that all others can be left out."""
+
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def root(self, i: int) -> int:
+        parent = self.parent
+        while (up := parent.setdefault(i, i)) != i:
+            parent[i] = i = parent[up]
+        return i
+
+    def join(self, a: int, b: int) -> bool:
+        a, b = self.root(a), self.root(b)
+        self.parent[a] = b
+        return a != b
+
+
 def candidate_links(signed: DataFrame) -> DataFrame:
-    """(a, b) of neighbours in the forest over ``signed`` (id, signature) that look similar."""
+    """(a, b) that connect all neighbours in the trees over ``signed`` (id, signature) that look
+    similar."""
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     orders = F.array(*[F.concat(F.substring("signature", 4 * DEPTH * t + 1, 4 * HASHES),
                                 F.substring("signature", 1, 4 * DEPTH * t)) for t in range(TREES)])
@@ -105,7 +124,7 @@ def candidate_links(signed: DataFrame) -> DataFrame:
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches):
-        kept = None
+        kept, groups = None, Forest()
         for batch in slices(batches, 4096):
             ids = batch.column(0).to_numpy()
             trees = batch.column(1).to_numpy()
@@ -125,8 +144,8 @@ def candidate_links(signed: DataFrame) -> DataFrame:
                 links.append(np.stack([ids[first[alike]], ids[first[alike] + apart]]))
             kept = ids[-NEIGHBOURS:], trees[-NEIGHBOURS:], hashes[-NEIGHBOURS:]
             if links:
-                found = np.unique(np.sort(np.concatenate(links, axis=1), axis=0), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], schema=schema)
+                pairs = np.concatenate(links, axis=1).T.tolist()
+                yield to_batch([(a, b) for a, b in pairs if groups.join(a, b)], schema)
 
     # Ranges of the order, not whole regions, are dealt to tasks: a crowd is spread over many.
     return (live.repartitionByRange(parts, "tree", "order", "id")
