@@ -121,7 +121,7 @@ class CachedEncoder:
     the ids as little-endian uint32 bytes.
     """
 
-    LIMIT = 400_000
+    LIMIT = 900_000
     _APART = re.compile(r"(?<=\S)(?= \S)")
     _RUN = re.compile(r"\s\s")
     _LONG = 64
