@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -34,10 +35,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(data_root(), "sf0.001")
+def sf001(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf01():
-    return os.path.join(data_root(), "sf0.01")
+def sf01(data_root):
+    return os.path.join(data_root, "sf0.01")

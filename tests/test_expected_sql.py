@@ -1,5 +1,7 @@
 """Jobs compared with SQL statements of their results, evaluated by DuckDB."""
 
+import os
+
 import pytest
 
 from helpers import bag, duck
@@ -43,10 +45,8 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_expected_sql(spark, scale, name, job, sql):
-    import os
-    from conftest import data_root
-    folder = os.path.join(data_root(), scale)
+def test_matches_expected_sql(spark, data_root, scale, name, job, sql):
+    folder = os.path.join(data_root, scale)
     df = job(spark, folder)
     cols, expected = duck(folder, sql, TABLES)
     assert df.columns == cols, (df.columns, cols)

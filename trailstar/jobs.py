@@ -1,22 +1,32 @@
 """Runnable jobs: each takes a SparkSession and the folder of raw tables and returns a DataFrame.
 
-These are the entry points a scheduler calls.  Warehouse reports load the star once per
-application (``geocaching_star``) and read the stored tables.
+These are the entry points a scheduler calls.  Warehouse reports read the stored star and load
+it first if the raw tables have changed (``geocaching_star``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailstar.plans import reports
+from trailstar.plans import insights, reports
 from trailstar.plans.geocaching import geocaching_star
 from trailstar.sources.tables import RawTables
+from trailstar.warehouse import (close_run, input_state, open_run, replace_table, warehouse,
+                                 warehouse_path)
 
 
 def _star(spark, sf_dir):
     return geocaching_star(spark, sf_dir)
 
 
+def _export_path(spark, sf_dir, name):
+    """A new folder for each export, so that no earlier one is touched."""
+    return warehouse_path(spark, sf_dir, f"exports/{name}-{uuid.uuid4().hex[:8]}")
+
+
 # geocaching reports -------------------------------------------------------------------------
 
 def rain_by_difficulty(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,7 +82,7 @@ def monthly_finds_by_country_rain(spark: SparkSession, sf_dir: str) -> DataFrame
 # geocaching load tables ---------------------------------------------------------------------
 
 def load_fact_treasure_found(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _star(spark, sf_dir).fact
+    return geocaching_star(spark, sf_dir, reload=True).fact
 
 
 def fact_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,11 +94,15 @@ def dim_user_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def treasure_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _star(spark, sf_dir).treasure_profile
+    from trailstar.plans import treasures
+    raw = RawTables(spark, sf_dir)
+    return treasures.treasure_profile(raw.treasures, raw.treasure_stages, raw.stages)
 
 
 def load_dim_day(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _star(spark, sf_dir).dim_day
+    from trailstar.plans import calendar
+    return replace_table(spark, sf_dir, "dim_day",
+                         calendar.dim_day(RawTables(spark, sf_dir).treasure_log))
 
 
 def load_dim_treasure_type(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,11 +118,14 @@ def refresh_treasure_type_summary(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def load_weather_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _star(spark, sf_dir).weather_history
+    from trailstar.plans import weather
+    return replace_table(spark, sf_dir, "weather_history",
+                         weather.weather_history(RawTables(spark, sf_dir).weather_responses))
 
 
 def dedupe_treasure_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _star(spark, sf_dir).logs
+    from trailstar.plans import users
+    return users.distinct_logs(RawTables(spark, sf_dir).treasure_log)
 
 
 def treasure_type_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,13 +135,12 @@ def treasure_type_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_geocaching_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import loads
-    from trailstar.plans.geocaching import _run_tag, geocaching_star
-    from trailstar.session import run_folder
-    from trailstar.store import TableStore
-
-    store = TableStore(spark, f"{run_folder(spark)}/geocaching")
-    geocaching_star(spark, sf_dir, store)
-    return loads.run_geocaching_load(spark, RawTables(spark, sf_dir), store, run_id=_run_tag(sf_dir))
+    from trailstar.plans.geocaching import SOURCES
+    store = warehouse(spark, sf_dir, "geocaching")
+    run_id = open_run(store, input_state(spark, sf_dir, SOURCES))
+    counts = loads.run_geocaching_load(spark, RawTables(spark, sf_dir), store, run_id=run_id)
+    close_run(store, run_id)
+    return counts
 
 
 # users --------------------------------------------------------------------------------------
@@ -145,7 +161,8 @@ def load_dim_user_initial(spark: SparkSession, sf_dir: str) -> DataFrame:
     first = users.extract_dates(raw.hunters)[0]
     p = users.profiles(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
                        dates=[first], strict=True)
-    return users.dim_user_initial(p.drop("extract_date"))
+    return replace_table(spark, sf_dir, "dim_user_initial",
+                         users.dim_user_initial(p.drop("extract_date")))
 
 
 def load_dim_user_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -155,7 +172,8 @@ def load_dim_user_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
     dates = users.extract_dates(raw.hunters)
     p = users.profiles(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
                        dates=dates, strict=True).checkpoint(eager=True)
-    return users.dim_user_history(spark, p, dates, upto=dates[min(1, len(dates) - 1)])
+    return replace_table(spark, sf_dir, "dim_user_merged", users.dim_user_history(
+        spark, p, dates, upto=dates[min(1, len(dates) - 1)]))
 
 
 def load_dim_user_append_version(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,7 +206,14 @@ def check_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def validate_treasure_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import quality
     raw = RawTables(spark, sf_dir)
-    return quality.validate_logs(raw.treasure_log, raw.hunters, raw.treasures)
+    store = warehouse(spark, sf_dir, "tables")
+    store.write_snapshot("log_judged",
+                         quality.validate_logs(raw.treasure_log, raw.hunters, raw.treasures))
+    judged = store.read("log_judged")
+    store.write_snapshot("treasure_log_valid", judged.filter("problem is null").drop("problem"))
+    store.write_snapshot("treasure_log_quarantine", judged.filter("problem is not null"))
+    return store.read("treasure_log_valid").withColumn("problem", F.lit(None).cast("string")) \
+        .unionByName(store.read("treasure_log_quarantine"))
 
 
 # weather ------------------------------------------------------------------------------------
@@ -234,7 +259,10 @@ def xml_cities_by_country_name(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def import_geography_xml(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import geography
-    return geography.import_geography(RawTables(spark, sf_dir).geo_xml_files)["cities"]
+    store = warehouse(spark, sf_dir, "tables")
+    for name, rows in geography.import_geography(RawTables(spark, sf_dir).geo_xml_files).items():
+        store.write_snapshot(f"xml_{name}", rows)
+    return store.read("xml_cities")
 
 
 def reconcile_country(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -251,7 +279,10 @@ def reconcile_city(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_load_script(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import geography
-    return geography.load_script(RawTables(spark, sf_dir).geo_xml_files)
+    script = replace_table(spark, sf_dir, "load_script",
+                           geography.load_script(RawTables(spark, sf_dir).geo_xml_files))
+    geography.write_load_script(script, _export_path(spark, sf_dir, "load_script"))
+    return script
 
 
 # documents ----------------------------------------------------------------------------------
@@ -265,7 +296,10 @@ def treasure_stage_flat(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_treasure_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import documents
-    return documents.treasure_documents(treasure_stage_flat(spark, sf_dir))
+    docs = replace_table(spark, sf_dir, "treasure_documents",
+                         documents.treasure_documents(treasure_stage_flat(spark, sf_dir)))
+    documents.write_documents(docs, _export_path(spark, sf_dir, "treasure_documents"))
+    return docs
 
 
 # sales --------------------------------------------------------------------------------------
@@ -282,12 +316,14 @@ def _sales(spark, sf_dir, loaded_before=None, *, default=True):
 
 def load_dim_day_quarter(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import calendar
-    return calendar.dim_day_quarter(RawTables(spark, sf_dir).rep_orders)
+    return replace_table(spark, sf_dir, "dim_date",
+                         calendar.dim_day_quarter(RawTables(spark, sf_dir).rep_orders))
 
 
 def load_dim_sales_rep_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import sales
-    return sales.dim_sales_rep(spark, RawTables(spark, sf_dir).sales_reps)
+    return replace_table(spark, sf_dir, "dim_sales_rep",
+                         sales.dim_sales_rep(spark, RawTables(spark, sf_dir).sales_reps))
 
 
 def latest_rep_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -297,7 +333,12 @@ def latest_rep_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_fact_sales_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import sales
-    return sales.sales_facts(_sales(spark, sf_dir)[2])
+    store = warehouse(spark, sf_dir, "sales_incremental")
+    resolved = _sales(spark, sf_dir)[2].checkpoint(eager=True)
+    new = sales.new_facts(sales.sales_facts(resolved), store.read_appended("fact_sales"))
+    store.append("fact_sales", new, tag=uuid.uuid4().hex)
+    store.write_snapshot("fact_sales_rejects", sales.sales_rejects(resolved))
+    return store.read_appended("fact_sales")
 
 
 def sales_fact_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -313,16 +354,16 @@ def sales_revenue_by_office_quarter(spark: SparkSession, sf_dir: str) -> DataFra
 
 def run_sales_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import loads
-    from trailstar.session import scratch_path
-    from trailstar.store import TableStore
-    return loads.run_sales_load(spark, RawTables(spark, sf_dir),
-                                TableStore(spark, scratch_path(spark, "sales")))
+    store = warehouse(spark, sf_dir, "sales")
+    run_id = open_run(store, input_state(spark, sf_dir, ["rep_orders", "sales_reps"]))
+    counts = loads.run_sales_load(spark, RawTables(spark, sf_dir), store, run_id=run_id)
+    close_run(store, run_id)
+    return counts
 
 
 # approximate aggregates ---------------------------------------------------------------------
 
 def approx_distinct_finders_by_treasure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     from trailstar.operators.sketches import approx_distinct_per_key
     logs = RawTables(spark, sf_dir).treasure_log.filter(F.col("log_type") == 2)
     return approx_distinct_per_key(logs, "treasure_id", "hunter_id").withColumnRenamed(
@@ -330,7 +371,6 @@ def approx_distinct_finders_by_treasure(spark: SparkSession, sf_dir: str) -> Dat
 
 
 def approx_duration_percentiles_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     from trailstar.operators.sketches import approx_quantiles
     star = _star(spark, sf_dir)
     rows = star.fact.join(star.dim_user.select(F.col("user_sk").alias("dim_user_sk"),
@@ -342,27 +382,59 @@ def approx_duration_percentiles_by_level(spark: SparkSession, sf_dir: str) -> Da
 
 
 def approx_top_treasures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     from trailstar.operators.sketches import heavy_hitters
     logs = (RawTables(spark, sf_dir).treasure_log.filter(F.col("log_type") == 2)
             .dropDuplicates(["id"]))
     return heavy_hitters(logs, "treasure_id", 0.01, 20).withColumnRenamed("estimate", "est_finds")
 
 
+# audits and reports over logs ---------------------------------------------------------------
+
+def treasure_type_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from trailstar.plans.treasures import dim_treasure_type
+    return insights.treasure_type_usage(dim_treasure_type(spark), treasure_profile(spark, sf_dir),
+                                        RawTables(spark, sf_dir).treasure_log)
+
+
+def fact_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    star = _star(spark, sf_dir)
+    return replace_table(spark, sf_dir, "fact_audit", insights.fact_reconciliation(
+        RawTables(spark, sf_dir).treasure_log, star.fact, star.rejects))
+
+
+def hunter_level_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return insights.hunter_level_history(RawTables(spark, sf_dir).treasure_log)
+
+
+def hunter_leaderboard_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    raw = RawTables(spark, sf_dir)
+    return insights.hunter_leaderboard_by_country(raw.treasure_log, raw.treasures, raw.cities,
+                                                  raw.countries, raw.hunters)
+
+
+def finds_per_hour_by_terrain_rain(spark: SparkSession, sf_dir: str) -> DataFrame:
+    star = _star(spark, sf_dir)
+    return insights.finds_per_hour_by_terrain_rain(star.fact, star.dim_treasure_type, star.dim_rain,
+                                                   star.weather_history)
+
+
+def weather_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return insights.weather_coverage(weather_month_windows(spark, sf_dir),
+                                     RawTables(spark, sf_dir).weather_responses)
+
+
 # streams ------------------------------------------------------------------------------------
 
-def _stream_paths(spark, name):
-    from trailstar.session import scratch_path
-    from trailstar.store import TableStore
-    root = scratch_path(spark, name)
-    return TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+def _stream_paths(spark, sf_dir, name):
+    """Store and checkpoint of a stream; the next start goes on where the last one stopped."""
+    return warehouse(spark, sf_dir, name), f"{warehouse_path(spark, sf_dir, name)}-checkpoint"
 
 
 def stream_fact_treasure_found(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.streaming import jobs as streams
     from trailstar.streaming.runner import table_stream
     raw = RawTables(spark, sf_dir)
-    store, ckpt = _stream_paths(spark, "stream-fact")
+    store, ckpt = _stream_paths(spark, sf_dir, "stream-fact")
     out = streams.stream_fact_treasure_found(table_stream(spark, sf_dir, "treasure_log"),
                                              _star(spark, sf_dir), raw.treasures, raw.cities,
                                              store, ckpt)
@@ -372,14 +444,14 @@ def stream_fact_treasure_found(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_hourly_finds(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.streaming import jobs as streams
     from trailstar.streaming.runner import table_stream
-    store, ckpt = _stream_paths(spark, "stream-hourly")
+    store, ckpt = _stream_paths(spark, sf_dir, "stream-hourly")
     return streams.stream_hourly_finds(table_stream(spark, sf_dir, "treasure_log"), store, ckpt)
 
 
 def stream_weather_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.streaming import jobs as streams
     from trailstar.streaming.runner import table_stream
-    store, ckpt = _stream_paths(spark, "stream-weather")
+    store, ckpt = _stream_paths(spark, sf_dir, "stream-weather")
     return streams.stream_weather_history(table_stream(spark, sf_dir, "weather_responses"),
                                           store, ckpt)
 
@@ -391,7 +463,7 @@ def stream_sales_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = RawTables(spark, sf_dir)
     dim_date = calendar.dim_day_quarter(raw.rep_orders).checkpoint(eager=True)
     reps = sales.dim_sales_rep(spark, raw.sales_reps)
-    store, ckpt = _stream_paths(spark, "stream-sales")
+    store, ckpt = _stream_paths(spark, sf_dir, "stream-sales")
     return streams.stream_sales_fact_append(table_stream(spark, sf_dir, "rep_orders"), dim_date,
                                             reps, store, ckpt)
 
@@ -399,7 +471,7 @@ def stream_sales_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_user_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.streaming import jobs as streams
     from trailstar.streaming.runner import table_stream
-    store, ckpt = _stream_paths(spark, "stream-users")
+    store, ckpt = _stream_paths(spark, sf_dir, "stream-users")
     return streams.stream_user_dimension(spark, table_stream(spark, sf_dir, "hunters"),
                                          RawTables(spark, sf_dir), store, ckpt)
 

@@ -34,8 +34,8 @@ def heavy_hitters(df: DataFrame, key: str, share_floor: float, k: int) -> DataFr
     at most one row per key per task; the total N is a second tiny aggregate of the counts.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
-    j = counts.withColumn("_one", F.lit(1)).join(total, "_one")
+    total = counts.agg(F.sum("n").alias("_total"))
+    j = counts.crossJoin(F.broadcast(total))  # one row
     return (j.filter(F.col("n") >= F.col("_total") * share_floor)
             .orderBy(F.desc("n"), F.asc(key)).limit(k)
             .select(key, F.col("n").cast("double").alias("estimate")))

@@ -63,7 +63,7 @@ def resolve_found_logs(logs: DataFrame, dim_user: DataFrame, attributes: DataFra
         X.elapsed_seconds("session_start", "log_time").alias("duration"),
         F.lit(load_ts).cast("timestamp_ntz").alias("creation_date"),
         F.lit(1).alias("constant"),
-        F.col("log_time"),
+        "log_time", "session_start",
     )
 
 

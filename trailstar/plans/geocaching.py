@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trailstar.plans import calendar, facts, treasures, users, weather
 from trailstar.sources.tables import RawTables
 from trailstar.store import TableStore
+from trailstar.warehouse import close_run, finished_run, input_state, open_run, warehouse
 
 # Default run date of the nightly load; the load time of its fact rows is its midnight.
 DEFAULT_RUN_DATE = _dt.date(2026, 1, 1)
@@ -91,21 +92,21 @@ class GeocachingLoad:
         return TableStore(self.spark, f"{self.store.root}/user_history/{self.run_id}")
 
 
-_STARS: dict[tuple, GeocachingStar] = {}
+SOURCES = ["treasure_log", "treasures", "treasure_stages", "stages", "hunters", "cities",
+           "countries", "weather_responses"]
 
 
-def geocaching_star(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> GeocachingStar:
-    """The star loaded from the raw tables in ``sf_dir``, loading it once per application."""
-    from trailstar.session import run_folder
+def geocaching_star(spark: SparkSession, sf_dir: str, reload: bool = False) -> GeocachingStar:
+    """The stored star of the raw tables in ``sf_dir``.
 
-    key = (spark.sparkContext.applicationId, sf_dir)
-    if key not in _STARS:
-        store = store or TableStore(spark, f"{run_folder(spark)}/geocaching")
-        raw = RawTables(spark, sf_dir)
-        _STARS[key] = GeocachingLoad(spark, raw, store, run_id=_run_tag(sf_dir)).run()
-    return _STARS[key]
-
-
-def _run_tag(sf_dir: str) -> str:
-    import hashlib
-    return "src-" + hashlib.sha1(sf_dir.encode()).hexdigest()[:10]
+    It is loaded if no finished run has read the files as they are now, or if ``reload`` asks
+    for a full refresh.
+    """
+    store = warehouse(spark, sf_dir, "geocaching")
+    state = input_state(spark, sf_dir, SOURCES)
+    done = None if reload else finished_run(store, state)
+    run_id = done or open_run(store, state)
+    star = GeocachingLoad(spark, RawTables(spark, sf_dir), store, run_id=run_id).run()
+    if not done:
+        close_run(store, run_id)
+    return star

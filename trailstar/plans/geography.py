@@ -57,8 +57,9 @@ def reconcile(left: DataFrame, right: DataFrame, cols: list[str],
 
 
 def _sql_text(c) -> F.Column:
-    """A quoted SQL string literal with apostrophes doubled, or NULL."""
-    return F.coalesce(F.concat(F.lit("'"), F.replace(c, F.lit("'"), F.lit("''")), F.lit("'")),
+    """A quoted SQL string literal with backslashes and apostrophes doubled, or NULL."""
+    text = F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("''"))
+    return F.coalesce(F.concat(F.lit("'"), text, F.lit("'")),
                       F.lit("NULL"))
 
 

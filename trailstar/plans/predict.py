@@ -29,8 +29,8 @@ def training_rows(star) -> DataFrame:
     r = F.broadcast(star.dim_rain)
     return (f.join(t, "dim_treasure_type_sk").join(u, "dim_user_sk").join(r, "rain_id")
             .select("log_id", "duration", *NUMERIC[:4],
-                    F.hour("log_time").alias("hour_of_day"),
-                    F.weekday("log_time").alias("day_of_week"), *CATEGORICAL))
+                    F.hour("session_start").alias("hour_of_day"),
+                    F.weekday("session_start").alias("day_of_week"), *CATEGORICAL))
 
 
 def split(rows: DataFrame, holdout_percent: int = 20) -> tuple[DataFrame, DataFrame]:

@@ -51,7 +51,16 @@ def _parsed(responses: DataFrame) -> DataFrame:
 
 
 def _ok(parsed: DataFrame) -> F.Column:
-    return (F.col("status") == 200) & F.col("_b.hourly.time").isNotNull()
+    """Status 200 with all four hourly arrays, at least one hour, and only readable times."""
+    h = "_b.hourly"
+    arrays = [F.coalesce(F.size(f"{h}.{c}"), F.lit(0))
+              for c in ("time", "temperature_2m", "precipitation", "weathercode")]
+    readable = F.forall(f"{h}.time", lambda t: _hour_time(t).isNotNull())
+    return F.coalesce((F.col("status") == 200) & (F.least(*arrays) > 0) & readable, F.lit(False))
+
+
+def _hour_time(text) -> F.Column:
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm")).cast("timestamp_ntz")
 
 
 def hourly_rows(parsed: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def hourly_rows(parsed: DataFrame) -> DataFrame:
     rows = (parsed.filter(_ok(parsed))
             .select("request_id", "city_name",
                     F.explode(F.slice(zipped, 1, F.greatest(shortest, F.lit(0)))).alias("_e")))
-    date = F.to_timestamp_ntz(F.col("_e.t"), F.lit("yyyy-MM-dd'T'HH:mm"))
+    date = _hour_time(F.col("_e.t"))
     return rows.select(
         "request_id", date.alias("date"),
         F.dayofmonth(date).alias("day"), F.hour(date).alias("hour"),

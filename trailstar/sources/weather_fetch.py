@@ -40,7 +40,7 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, concurrency: int = 4) ->
                 try:
                     status, body = fetch(row.latitude, row.longitude, row.start_date, row.end_date)
                 except Exception as err:  # a failed call is landed as a failed response
-                    status, body = 599, str(err)[:500]
+                    status, body = 599, str(err)
                 statuses.append(int(status))
                 bodies.append(body)
                 times.append(pd.Timestamp.now("UTC").tz_localize(None))

@@ -16,7 +16,7 @@ from trailstar.schemas import XML_DOCUMENT_SCHEMA
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per country element: file_name and the parsed country struct."""
-    doc = F.from_xml(F.col("content"), XML_DOCUMENT_SCHEMA)
+    doc = F.from_xml(F.col("content"), XML_DOCUMENT_SCHEMA, {"ignoreSurroundingSpaces": "false"})
     return (files.select("file_name", doc.alias("_doc"))
             .select("file_name", F.explode("_doc.country").alias("country")))
 

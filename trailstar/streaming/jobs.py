@@ -67,14 +67,15 @@ def stream_hourly_finds(logs: DataFrame, store: TableStore, checkpoint: str) ->
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag in store.committed_tags("hourly_seen"):
+        if tag in store.committed_tags("hourly_finds"):
             return
-        new = (batch.filter(F.col("log_type") == 2).dropDuplicates(["id"])
+        found = (batch.filter(F.col("log_type") == 2).dropDuplicates(["id"])
                .select(X.hour_of("log_time").alias("window_start"), "id", "hunter_id"))
-        new = _unseen(new, _seen(store, "hourly_seen", "id"), "id").checkpoint(eager=True)
+        new = _unseen(found, _seen(store, "hourly_seen", "id"), "id").checkpoint(eager=True)
         store.append("hourly_seen", new, tag)
         seen = store.read_appended("hourly_seen")
-        touched = new.select("window_start").distinct()
+        # All windows of the batch: after a stop its logs may be stored, but not their counts.
+        touched = found.select("window_start").distinct()
         recounted = (seen.join(touched, "window_start").groupBy("window_start")
                      .agg(F.count(F.lit(1)).alias("finds"),
                           F.count_distinct("hunter_id").alias("finders")))
@@ -121,8 +122,8 @@ def stream_sales_fact_append(orders: DataFrame, dim_date: DataFrame, dim_rep: Da
         candidates = sales.candidate_orders(batch, None)
         resolved = sales.resolve_orders(candidates, dim_date, dim_rep).checkpoint(eager=True)
         new = sales.new_facts(sales.sales_facts(resolved), store.read_appended("sales_stream"))
-        store.append("sales_stream", new, tag)
         store.append("sales_stream_rejects", sales.sales_rejects(resolved), tag)
+        store.append("sales_stream", new, tag)  # last: it marks the batch as done
 
     run_until_caught_up(orders, batch_fn, checkpoint)
     out = store.read_appended("sales_stream")

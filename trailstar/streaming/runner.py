@@ -13,16 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trailstar.schemas import RAW_SCHEMAS
+from trailstar.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files named ``<name>.parquet`` arriving in ``folder``, with the table's
-    declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """Stream the table ``<name>.parquet`` in ``folder``, one file or a folder of part files,
+    with its declared schema."""
+    # Only a path with a pattern may name a file as well as a folder.
+    return folder_stream(spark, f"{table_path(folder, name)[:-1]}[t]", name, max_files_per_trigger)
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str,
