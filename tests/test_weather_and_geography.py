@@ -68,7 +68,7 @@ def test_month_windows_end_yesterday(spark):
 DOC_MANY = ("﻿<?xml version=\"1.0\" encoding=\"UTF-8\"?>\n<CountryList>"
             "<country co_name=\"Q&apos;arn Land\" sc=\"QA\" lc=\"QAR\">"
             "<city ci_name=\"X&apos;s Ford\" city_id=\"AAECAwQFBgcICQoLDA0ODw==\" post=\"00120\">"
-            "<geo><lat>6.045880000000000e+001</lat><long>-1.5e+000</long></geo></city>"
+            "<geo><lat>6.123450000000000e+001</lat><long>-1.5e+000</long></geo></city>"
             "<city ci_name=\"Жуково\" city_id=\"not base64!\" post=\"12345\"><geo><lat>1e1</lat>"
             "<long>2e1</long></geo></city>"
             "<city ci_name=\"Nogeo\" city_id=\"EBESExQVFhcYGRobHB0eHw==\" post=\"99999\"/>"
@@ -92,7 +92,7 @@ def test_xml_countries_and_cities(spark):
     assert set(cities) == {"X's Ford", "Жуково", "Nogeo", "Only"}
     ford = cities["X's Ford"]
     assert bytes(ford["city_id"]) == bytes(range(16))
-    assert (ford["latitude"], ford["longitude"], ford["postal_code"]) == (60.4588, -1.5, "00120")
+    assert (ford["latitude"], ford["longitude"], ford["postal_code"]) == (61.2345, -1.5, "00120")
     assert cities["Жуково"]["city_id"] is None
     assert cities["Nogeo"]["latitude"] is None and cities["Nogeo"]["postal_code"] == "99999"
     tables = geography.import_geography(_files(spark))
