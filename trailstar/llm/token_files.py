@@ -17,6 +17,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -135,7 +136,7 @@ class CachedEncoder:
 
     def _fresh(self, pieces: list[str]) -> Iterable[bytes]:
         for code in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(code.ids, "<u4").tobytes()
+            yield array("I", code.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = []
@@ -145,13 +146,14 @@ class CachedEncoder:
             else:
                 first, *rest = text.split(" ")
                 parts.append([first, *[" " + piece for piece in rest]])
-        known = {}
-        for piece in set().union(*parts):
-            code = self.recent.get(piece) or self.older.get(piece)
-            known[piece] = code
-        new = [piece for piece, code in known.items() if code is None]
-        known.update(zip(new, self._fresh(new)))
-        self.recent.update((p, c) for p, c in known.items() if len(p) <= self._LONG)
+        recent, older = self.recent, self.older
+        known = {piece: recent.get(piece) for piece in set().union(*parts)}
+        unused = [piece for piece, code in known.items() if code is None]
+        fetched = {piece: older[piece] for piece in unused if piece in older}
+        new = [piece for piece in unused if piece not in fetched]
+        fetched.update(zip(new, self._fresh(new)))
+        known.update(fetched)
+        recent.update((p, c) for p, c in fetched.items() if len(p) <= self._LONG)
         if len(self.recent) > self.LIMIT:  # keep what was used lately
             self.older, self.recent = self.recent, {}
         return [b"".join([known[piece] for piece in pieces]) for pieces in parts]
@@ -192,7 +194,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
                 write_codes(out, doc_ids, ends, np.frombuffer(b"".join(codes), "<u4"))
             return to_batch([(path, seq, len(doc_ids), size)], schema)
 
-        for batch in slices(batches):
+        for batch in slices(batches, 1024):
             ids = batch.column(0).to_pylist()
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for doc_id, code in zip(ids, encoder.encode(texts)):
