@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows may hold long texts; a batch of 10,000 would take an executor's memory outside the heap.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
 }
 
 
