@@ -18,7 +18,6 @@ import re
 import struct
 import zlib
 from array import array
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from trailstar.llm.storage import new_file, open_file, slices, to_batch
+from trailstar.llm.storage import gathered, new_file, open_file, to_batch
 from trailstar.session import scratch_path
 
 MAGIC = b"DAC1"
 BLOCK = 512
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 4_000_000
+#: Texts of about this size are encoded at a time.
+BATCH_BYTES = 16 << 20
 #: Stored for a null doc_id.
 NO_ID = -2**63
 
@@ -118,45 +119,78 @@ class CachedEncoder:
     """Token ids of whole texts, with the ids of repeated words remembered.
 
     Byte-level pre-tokenization always starts a new piece at a single space between two
-    non-space characters, so the text may be encoded between such spaces.  ``encode`` returns
-    the ids as little-endian uint32 bytes.
+    non-space characters, so texts are cut before such spaces.  Arrow finds the distinct pieces
+    of a batch, and only those pass through Python.
     """
 
     LIMIT = 900_000
-    _APART = re.compile(r"(?<=\S)(?= \S)")
-    _RUN = re.compile(r"\s\s")
     _LONG = 64
+    #: White space beyond ASCII, in UTF-8.
+    _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
+                             rb"|\xe2\x81\x9f|\xe3\x80\x80")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _fresh(self, pieces: list[str]) -> Iterable[bytes]:
-        for code in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield array("I", code.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = []
-        for text in texts:
-            if self._RUN.search(text):
-                parts.append(self._APART.split(text))
-            else:
-                first, *rest = text.split(" ")
-                parts.append([first, *[" " + piece for piece in rest]])
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Flags of single spaces between two characters that are no white space."""
+        solid = data > 0x20
+        if (data > 0x7F).any():
+            for found in self._WIDE_SPACE.finditer(data):
+                solid[found.start():found.end()] = False
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-2] = (data[1:-1] == 0x20) & solid[:-2] & solid[2:]
+        return cuts
+
+    def _codes(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece as little-endian uint32 bytes."""
         recent, older = self.recent, self.older
-        known = {piece: recent.get(piece) for piece in set().union(*parts)}
-        unused = [piece for piece, code in known.items() if code is None]
-        fetched = {piece: older[piece] for piece in unused if piece in older}
-        new = [piece for piece in unused if piece not in fetched]
-        fetched.update(zip(new, self._fresh(new)))
-        known.update(fetched)
-        recent.update((p, c) for p, c in fetched.items() if len(p) <= self._LONG)
-        if len(self.recent) > self.LIMIT:  # keep what was used lately
-            self.older, self.recent = self.recent, {}
-        return [b"".join([known[piece] for piece in pieces]) for pieces in parts]
+        codes = [recent.get(piece) for piece in pieces]
+        missing = [i for i, code in enumerate(codes) if code is None]
+        new = []
+        for i in missing:
+            codes[i] = older.get(pieces[i])
+            if codes[i] is None:
+                new.append(i)
+        encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in new],
+                                                   add_special_tokens=False)
+        for i, code in zip(new, encoded):
+            codes[i] = array("I", code.ids).tobytes()
+        recent.update((pieces[i], codes[i]) for i in missing if len(pieces[i]) <= self._LONG)
+        if len(recent) > self.LIMIT:  # keep what was used lately
+            self.older, self.recent = recent, {}
+        return codes
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids (uint32) of all ``texts`` in a row, and how many each text has.
+
+        A null text has none.
+        """
+        texts = texts.cast(pa.large_string()).fill_null("")
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
+        if not len(texts) or ends[0] == ends[-1]:
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        cuts = self._cuts(data)
+        cuts[ends] = True
+        bounds = np.flatnonzero(cuts)
+        pieces = pa.Array.from_buffers(
+            pa.large_binary(), len(bounds) - 1,
+            [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        codes = self._codes(pieces.dictionary.to_pylist())
+        which = pieces.indices.to_numpy()
+        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        starts = np.cumsum(lengths) - lengths
+        sizes = lengths[which]
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(starts[which] - until[:-1], sizes) + np.arange(until[-1])
+        ids = np.frombuffer(b"".join(codes), np.uint32)[at]
+        return ids, np.diff(until[np.searchsorted(bounds, ends)])
 
 
 _ENCODERS: dict[str, CachedEncoder] = {}
@@ -179,31 +213,31 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    end = b"" if end_id is None else struct.pack("<I", end_id)
     schema = pa.schema([("path", pa.string()), ("seq", pa.int32()), ("docs", pa.int64()),
                         ("tokens", pa.int64())])
 
     def write(batches):
         encoder, seq = _encoder(tokenizer_file), 0
-        doc_ids, codes, size = [], [], 0
+        doc_ids, counts, codes, size = [], [], [], 0
 
         def close():
             path, out = new_file(folder, ".tokens")
             with out:
-                ends = np.cumsum([len(c) // 4 for c in codes], dtype=np.uint64)
-                write_codes(out, doc_ids, ends, np.frombuffer(b"".join(codes), "<u4"))
+                write_codes(out, doc_ids, np.cumsum(np.concatenate(counts)), np.concatenate(codes))
             return to_batch([(path, seq, len(doc_ids), size)], schema)
 
-        for batch in slices(batches, 1024):
-            ids = batch.column(0).to_pylist()
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, code in zip(ids, encoder.encode(texts)):
-                doc_ids.append(NO_ID if doc_id is None else doc_id)
-                codes.append(code + end)
-                size += len(codes[-1]) // 4
+        for batch in gathered(batches, BATCH_BYTES):
+            ids, lengths = encoder.encode(batch.column(1))
+            if end_id is not None:
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                lengths = lengths + 1
+            doc_ids += [NO_ID if i is None else i for i in batch.column(0).to_pylist()]
+            counts.append(lengths)
+            codes.append(ids)
+            size += len(ids)
             if size >= FILE_TOKENS:
                 yield close()
-                doc_ids, codes, size, seq = [], [], 0, seq + 1
+                doc_ids, counts, codes, size, seq = [], [], [], 0, seq + 1
         if doc_ids:
             yield close()
 
