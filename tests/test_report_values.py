@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from trailstar.plans import reports, survey
+from trailstar.plans import reports, survey, users
 from trailstar.plans.geocaching import GeocachingStar
 
 
@@ -107,3 +107,26 @@ def test_repeated_location_rows_do_not_multiply_people(responses):
 def test_calculated_fields(responses):
     assert sorted(rows(survey.calculated_fields(responses)))[0] == (
         1, "Sunday", dt.datetime(2024, 1, 7, 9))
+
+
+def test_every_extract_adds_a_version(spark):
+    day = [dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
+    parts = ("Ann", "Lee", "1", "High Street", "Avon", "Vale", 0, "Starter", 0)
+    profiles = spark.createDataFrame(
+        [(day[0], "early", *parts), (day[1], "early", *parts), (day[0], "late", *parts),
+         (day[1], "silent", *parts)],
+        "extract_date date, user_id string, first_name string, last_name string, number string, "
+        "street string, city_name string, country_name string, logs_no long, "
+        "experience_level string, is_dedicator int")
+    logs = spark.createDataFrame(
+        [("early", dt.datetime(2024, 1, 5, 9)), ("early", dt.datetime(2024, 1, 3, 8)),
+         ("late", dt.datetime(2024, 2, 20, 7))], "hunter_id string, log_time timestamp_ntz")
+    found = users.dim_user_append_version(profiles, day, logs)
+    end, loads = dt.datetime(2040, 1, 1), [dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)]
+    assert sorted(rows(found.select("user_id", "scd_version", "scd_start", "scd_end",
+                                    "scd_active"))) == [
+        ("early", 1, dt.datetime(2024, 1, 3, 8), loads[1], False),
+        ("early", 2, loads[1], end, True),
+        ("late", 1, dt.datetime(2024, 2, 20, 7), end, True),
+        ("silent", 1, loads[1], end, True)]
+    assert sorted(r.user_sk for r in found.collect()) == [1, 2, 3, 4]

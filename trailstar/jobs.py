@@ -182,7 +182,7 @@ def load_dim_user_append_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     dates = users.extract_dates(raw.hunters)
     p = users.profiles_all(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
                            dates=dates)
-    return users.dim_user_append_version(p, dates)
+    return users.dim_user_append_version(p, dates, raw.treasure_log)
 
 
 def assign_surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

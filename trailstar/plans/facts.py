@@ -73,12 +73,12 @@ def accepted(resolved: DataFrame) -> DataFrame:
                            & F.col("dim_day_sk").isNotNull())
 
 
-def rejects(resolved: DataFrame) -> DataFrame:
-    """Logs the fact drops, with the first failed lookup."""
+def rejects(resolved: DataFrame, *others: str) -> DataFrame:
+    """Logs the fact drops, with the first failed lookup and ``others`` of their columns."""
     reason = (F.when(F.col("dim_user_sk").isNull(), "unknown_user")
               .when(F.col("dim_treasure_type_sk").isNull(), "unknown_treasure_type")
               .when(F.col("dim_day_sk").isNull(), "unknown_day"))
-    return resolved.select("log_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return resolved.select("log_id", reason.alias("reason"), *others).filter(F.col("reason").isNotNull())
 
 
 def number_facts(facts: DataFrame) -> DataFrame:

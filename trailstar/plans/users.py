@@ -126,7 +126,6 @@ def profiles_all(hunters: DataFrame, cities: DataFrame, countries: DataFrame, tr
         F.col("id").alias("user_id"),
         "first_name", "last_name", "number", "street", "city_name", "country_name",
         n.alias("logs_no"),
-        F.col("first_log").alias("earliest_log_time"),
         X.experience_level(n).alias("experience_level"),
         F.when(F.col("_owner"), 1).otherwise(0).alias("is_dedicator"),
     )
@@ -146,7 +145,7 @@ def user_profile_all(raw, extract_date: _dt.date | None = None) -> DataFrame:
     e = extract_date or dates[-1]
     p = profiles_all(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
                      dates=[e])
-    return p.drop("extract_date", "earliest_log_time")
+    return p.drop("extract_date")
 
 
 # type-2 user dimension ---------------------------------------------------------------------
@@ -191,26 +190,30 @@ def dim_user_history(spark: SparkSession, profiles_df: DataFrame, dates: list[_d
     return dim
 
 
-def dim_user_append_version(profiles_all_df: DataFrame, dates: list[_dt.date]) -> DataFrame:
+def dim_user_append_version(profiles_all_df: DataFrame, dates: list[_dt.date],
+                            treasure_log: DataFrame) -> DataFrame:
     """History that adds a version for every user of every extract without comparing.
 
     Every presence of a user in an extract is a version: version 1 starts at the user's first
     log (any type) or the load time when there is none, later versions at their load time, and
-    each row ends where the user's next version starts.  Because no comparison is made, the
-    whole replay is one window per user over at most one row per extract.
+    each row ends where the user's next version starts.  The first log counts even if it is later
+    than the first extract.  Because no comparison is made, the whole replay is one window per
+    user over at most one row per extract.
     """
     from pyspark.sql import Window
     from trailstar.operators.keys import assign_dense_keys
 
     loads = F.to_timestamp_ntz(F.date_add("extract_date", 1).cast("string"))
     w = Window.partitionBy("user_id").orderBy("extract_date")
-    rows = profiles_all_df.filter(F.col("extract_date").isin(dates)).withColumn("_t", loads)
+    first_logs = (treasure_log.groupBy(F.col("hunter_id").alias("user_id"))
+                  .agg(F.min("log_time").alias("_first_log")))
+    rows = profiles_all_df.join(first_logs, "user_id", "left").filter(F.col("extract_date").isin(dates)).withColumn("_t", loads)
     rows = (rows.withColumn("scd_version", F.row_number().over(w).cast("int"))
             .withColumn("_next", F.lead("_t").over(w)))
     rows = rows.select(
         "user_id", "first_name", "last_name", "number", "street", "city_name", "country_name",
         "experience_level", "is_dedicator",
-        F.when(F.col("scd_version") == 1, F.coalesce("earliest_log_time", "_t"))
+        F.when(F.col("scd_version") == 1, F.coalesce("_first_log", "_t"))
         .otherwise(F.col("_t")).alias("scd_start"),
         F.coalesce(F.col("_next"), X.open_end()).alias("scd_end"),
         "scd_version",

@@ -3,6 +3,8 @@
 Late and repeated rows need no watermark here: each micro-batch is checked against the
 stored table (anti-join on its key), so a row is added once however late it arrives, and the
 state is the stored table itself rather than an in-memory store that would grow forever.
+Only stored rows in the batch's own range of dates or ids are read: Parquet's statistics let Spark
+skip the files of all other batches.
 """
 
 from __future__ import annotations
@@ -21,13 +23,20 @@ STREAM_FACT_COLUMNS = ["log_id", "hunter_id", "dim_day_sk", "dim_treasure_type_s
                        "rain_id", "duration", "constant", "creation_date"]
 
 
-def _seen(store: TableStore, table: str, key: str) -> DataFrame | None:
-    df = store.read_appended(table)
-    return None if df is None else df.select(key)
+def _seen(store: TableStore, table: str, batch: DataFrame, column: str) -> DataFrame | None:
+    """Stored rows whose ``column`` lies between its smallest and largest value in ``batch``.
+
+    Rows without a value are always read.
+    """
+    stored = store.read_appended(table)
+    if stored is None:
+        return None
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return stored.filter(F.col(column).between(low, high) | F.col(column).isNull())
 
 
 def _unseen(batch: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
-    return batch if seen is None else batch.join(seen, key, "left_anti")
+    return batch if seen is None else batch.join(seen.select(key), key, "left_anti")
 
 
 def stream_fact_treasure_found(logs: DataFrame, star, treasures: DataFrame, cities: DataFrame,
@@ -40,20 +49,23 @@ def stream_fact_treasure_found(logs: DataFrame, star, treasures: DataFrame, citi
         tag = f"batch-{batch_id}"
         if tag in store.committed_tags("fact_stream"):
             return
-        new = batch.filter(F.col("log_type") == 2).dropDuplicates(["id"])
-        new = _unseen(new.withColumnRenamed("id", "log_id"), _seen(store, "fact_stream", "log_id"),
-                      "log_id")
-        new = _unseen(new, _seen(store, "fact_stream_rejects", "log_id"), "log_id")
+        # Copies of a log share its time, so they share this date.
+        found = (batch.filter(F.col("log_type") == 2).dropDuplicates(["id"])
+                 .withColumnRenamed("id", "log_id").withColumn("log_date", F.to_date("log_time")))
+        new = _unseen(found, _seen(store, "fact_stream", found, "log_date"), "log_id")
+        new = _unseen(new, _seen(store, "fact_stream_rejects", found, "log_date"), "log_id")
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         resolved = facts.resolve_found_logs(new.withColumnRenamed("log_id", "id"), star.dim_user,
                                             attributes, star.dim_day, star.weather_history, now,
-                                            logs_are_distinct=True).checkpoint(eager=True)
-        store.append("fact_stream_rejects", facts.rejects(resolved), tag)
-        store.append("fact_stream", facts.accepted(resolved).select(*STREAM_FACT_COLUMNS), tag)
+                                            logs_are_distinct=True)
+        resolved = resolved.withColumn("log_date", F.to_date("log_time")).checkpoint(eager=True)
+        store.append("fact_stream_rejects", facts.rejects(resolved, "log_date"), tag)
+        store.append("fact_stream",
+                     facts.accepted(resolved).select(*STREAM_FACT_COLUMNS, "log_date"), tag)
 
     run_until_caught_up(logs, batch_fn, checkpoint)
     out = store.read_appended("fact_stream")
-    return out if out is not None else logs.sparkSession.createDataFrame(
+    return out.drop("log_date") if out is not None else logs.sparkSession.createDataFrame(
         [], "log_id binary, hunter_id binary, dim_day_sk int, dim_treasure_type_sk int, "
             "dim_user_sk long, rain_id int, duration long, constant int, creation_date timestamp_ntz")
 
@@ -70,10 +82,11 @@ def stream_hourly_finds(logs: DataFrame, store: TableStore, checkpoint: str) ->
         if tag in store.committed_tags("hourly_finds"):
             return
         found = (batch.filter(F.col("log_type") == 2).dropDuplicates(["id"])
-               .select(X.hour_of("log_time").alias("window_start"), "id", "hunter_id"))
-        new = _unseen(found, _seen(store, "hourly_seen", "id"), "id").checkpoint(eager=True)
+               .select(X.hour_of("log_time").alias("window_start"), "id", "hunter_id",
+                       F.to_date("log_time").alias("log_date")))
+        new = _unseen(found, _seen(store, "hourly_seen", found, "log_date"), "id")
         store.append("hourly_seen", new, tag)
-        seen = store.read_appended("hourly_seen")
+        seen = _seen(store, "hourly_seen", found, "log_date")
         # All windows of the batch: after a stop its logs may be stored, but not their counts.
         touched = found.select("window_start").distinct()
         recounted = (seen.join(touched, "window_start").groupBy("window_start")
@@ -98,9 +111,8 @@ def stream_weather_history(responses: DataFrame, store: TableStore, checkpoint:
         tag = f"batch-{batch_id}"
         if tag in store.committed_tags("weather_stream"):
             return
-        seen = store.read_appended("weather_stream")
         new = _unseen(batch.dropDuplicates(["request_id"]),
-                      None if seen is None else seen.select("request_id").distinct(), "request_id")
+                      _seen(store, "weather_stream", batch, "request_id"), "request_id")
         store.append("weather_stream", weather.weather_history(new), tag)
 
     run_until_caught_up(responses, batch_fn, checkpoint)
@@ -121,7 +133,8 @@ def stream_sales_fact_append(orders: DataFrame, dim_date: DataFrame, dim_rep: Da
             return
         candidates = sales.candidate_orders(batch, None)
         resolved = sales.resolve_orders(candidates, dim_date, dim_rep).checkpoint(eager=True)
-        new = sales.new_facts(sales.sales_facts(resolved), store.read_appended("sales_stream"))
+        loadable = sales.sales_facts(resolved)
+        new = sales.new_facts(loadable, _seen(store, "sales_stream", loadable, "sales_id"))
         store.append("sales_stream_rejects", sales.sales_rejects(resolved), tag)
         store.append("sales_stream", new, tag)  # last: it marks the batch as done
 
