@@ -43,6 +43,8 @@ def corpus(seed):
         for _ in range(r.randint(0, 4)):
             part[r.randrange(len(part))] = r.choice("abcd#")
         docs.append(text(r.randint(0, 15)) + "".join(part) + text(r.randint(0, 15)))
+    line, other = text(40), text(40)
+    docs += [line, line + other + "x" + line + other]  # the edge of both comes twice
     docs = [(i, t) for i, t in enumerate(docs)]
     r.shuffle(docs)
     return docs + [(3, "z" * 500), (None, base)]

@@ -210,6 +210,7 @@ class Block:
         count = np.where((right | left) & ~self.taken, np.maximum(0, stop - start), 0)
         self.places = (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                        + np.repeat(start, count))
+        self.place_region = np.repeat(np.arange(len(count)), count)
         rows = np.zeros(len(self.places), _DECIDING)
         for field, seed in (("high", 5), ("low", 6)):
             rows[field] = _names(self.text, self.places, self.length, seed)
@@ -229,10 +230,22 @@ class Block:
         gone = np.zeros(len(self.strings), bool)
         gone[self.string_order] = string_smaller
         gone = gone[self.string] | (self.string_doc > self.strings["doc"][self.string])
-        np.add.at(begins, self.places[gone], 1)
-        np.add.at(begins, self.places[gone] + self.length, -1)
+        places = self._everywhere(np.flatnonzero(gone), docs)
+        np.add.at(begins, places, 1)
+        np.add.at(begins, places + self.length, -1)
         return np.cumsum(begins[:-1]) > 0
 
+    def _everywhere(self, cut: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Where the strings at ``self.places[cut]`` start in all equal regions of their document."""
+        region, first = self.place_region[cut], self.live[1]
+        offset = self.places[cut] - first[self.speaker[region]]
+        count = np.bincount(region, minlength=len(self.regions))
+        before = np.cumsum(count) - count
+        rows = np.flatnonzero((docs == self.regions["doc"][self.region]) & (count[self.region] > 0))
+        count, before = count[self.region[rows]], before[self.region[rows]]
+        nth = np.arange(count.sum()) + np.repeat(before - np.cumsum(count) + count, count)
+        return np.repeat(first[rows], count) + offset[nth]
+
 
 def compare_names(kind: int, names: list[bytes]) -> list[bytes]:
     """One bit for each name of each block, from the names that all blocks sent to a bucket."""
