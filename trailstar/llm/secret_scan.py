@@ -1,7 +1,8 @@
 """Secrets in texts: known shapes, and strings that no code around them explains.
 
-Three patterns find assignments, access keys and long hex strings.  Further candidates are
-token-like strings close after a sensitive word.  Each is compressed after its surroundings,
+Three patterns find assignments, access keys and long hex strings.  Further candidates are all
+token-like strings near a sensitive word, before or after it and across lines, with the lines
+that continue them.  Each is compressed after its surroundings,
 with Zstandard primed by the identifiers that are common around all candidates; the bytes that
 the candidate adds tell how new it is.  A name that the code uses elsewhere costs a few bytes,
 a random secret about one byte per character, and only such strings are reported.
@@ -26,9 +27,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_SENSITIVE = re.compile(
-    r"(?:password|passwd|secret|token|api_?key|credential|private|bearer|authorization)"
-    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE | re.ASCII)
+_SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|credential|private|bearer|authorization",
+                        re.IGNORECASE | re.ASCII)
+_TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{16,}={0,2}")
+#: What may stand between the lines of one value, such as the body of a key.
+_BREAK = re.compile(r"""[\s\\"',]+""")
 _SENSITIVE_WORDS = _ASSIGN_WORDS + ("credential", "private", "bearer", "authorization")
 
 #: Characters of surrounding text on either side of a candidate.
@@ -55,21 +58,42 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
+def token_runs(text: str) -> list[list[tuple[int, int]]]:
+    """(start, end) of all token-like strings; those that only line breaks part are together."""
+    runs: list[list[tuple[int, int]]] = []
+    for m in _TOKEN.finditer(text):
+        start = m.start() + len(m[0]) - len(m[0].lstrip("."))
+        end = start + len(m[0].strip("."))
+        if end - start < 16:
+            continue
+        if runs and _BREAK.fullmatch(text, runs[-1][-1][1], start):
+            runs[-1].append((start, end))
+        else:
+            runs.append([(start, end)])
+    return runs
+
+
 def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
-    """Token-like strings with a digit after a sensitive word, outside the base spans."""
+    """Token-like strings near a sensitive word, outside the base spans."""
     lower = text.lower()
     if not any(word in lower for word in _SENSITIVE_WORDS):
         return []
-    found = []
-    spans, at, reach = sorted((s, e) for _, s, e in base), 0, 0
-    for m in _SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        while at < len(spans) and spans[at][0] < end:
-            reach = max(reach, spans[at][1])
-            at += 1
-        if reach <= start and re.search(r"\d", m[1]):
-            found.append((start, end, text[max(0, start - CONTEXT):start], m[1],
-                          text[end:end + CONTEXT]))
+    found, words = [], [m.span() for m in _SENSITIVE.finditer(text)]
+    spans, at, reach, word = sorted((s, e) for _, s, e in base), 0, 0, 0
+    for run in token_runs(text):
+        while word < len(words) and words[word][1] + CONTEXT < run[0][0]:
+            word += 1
+        if word == len(words):
+            break
+        if words[word][0] - CONTEXT > run[-1][1]:
+            continue
+        for start, end in run:
+            while at < len(spans) and spans[at][0] < end:
+                reach = max(reach, spans[at][1])
+                at += 1
+            if reach <= start:
+                found.append((start, end, text[max(0, start - CONTEXT):start], text[start:end],
+                              text[end:end + CONTEXT]))
     return found
 
 
