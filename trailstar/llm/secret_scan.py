@@ -3,7 +3,8 @@
 Three patterns find assignments, access keys and long hex strings.  Further candidates are all
 token-like strings near a sensitive word, before or after it and across lines, with the lines
 that continue them.  Each is compressed after its surroundings,
-with Zstandard primed by the identifiers that are common around all candidates; the bytes that
+with Zstandard primed by the identifiers that are common around all candidates; possible secrets
+are blanked in both, so that copies of a secret do not explain it.  The bytes that
 the candidate adds tell how new it is.  A name that the code uses elsewhere costs a few bytes,
 a random secret about one byte per character, and only such strings are reported.
 """
@@ -34,6 +35,10 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{16,}={0,2}")
 _BREAK = re.compile(r"""[\s\\"',]+""")
 _SENSITIVE_WORDS = _ASSIGN_WORDS + ("credential", "private", "bearer", "authorization")
 
+#: Words, capitals and short numbers, as in names that people choose.
+_PLAIN = re.compile(r"(?:[+/_.-]*+(?>[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|v?[0-9]{1,3}(?![0-9])))++"
+                    r"[+/_.-]*")
+
 #: Characters of surrounding text on either side of a candidate.
 CONTEXT = 160
 #: Identifiers in the dictionary, each of at most 40 characters.
@@ -73,6 +78,19 @@ def token_runs(text: str) -> list[list[tuple[int, int]]]:
     return runs
 
 
+def without_secrets(text: str, runs: list[list[tuple[int, int]]],
+                    base: list[tuple[int, int, int]]) -> str:
+    """``text`` with blanks for all that may be a secret, so that none explains another."""
+    pieces, at = [], 0
+    tokens = [t for run in runs for t in run if not _PLAIN.fullmatch(text, *t)]
+    for start, end in sorted(tokens + [(s, e) for _, s, e in base]):
+        if end > at:
+            start = max(start, at)
+            pieces += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(pieces) + text[at:]
+
+
 def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
     """Token-like strings near a sensitive word, outside the base spans."""
     lower = text.lower()
@@ -80,7 +98,9 @@ def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
         return []
     found, words = [], [m.span() for m in _SENSITIVE.finditer(text)]
     spans, at, reach, word = sorted((s, e) for _, s, e in base), 0, 0, 0
-    for run in token_runs(text):
+    runs = token_runs(text)
+    code = without_secrets(text, runs, base)
+    for run in runs:
         while word < len(words) and words[word][1] + CONTEXT < run[0][0]:
             word += 1
         if word == len(words):
@@ -92,8 +112,8 @@ def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
                 reach = max(reach, spans[at][1])
                 at += 1
             if reach <= start:
-                found.append((start, end, text[max(0, start - CONTEXT):start], text[start:end],
-                              text[end:end + CONTEXT]))
+                found.append((start, end, code[max(0, start - CONTEXT):start], text[start:end],
+                              code[end:end + CONTEXT]))
     return found
 
 
@@ -130,9 +150,10 @@ def find_secrets(docs: DataFrame, novelty: float = NOVELTY) -> DataFrame:
     found = spark.read.parquet(path)
 
     around = found.select(F.explode("candidates").alias("c")).select(
-        F.explode(F.array("c.before", "c.after")).alias("code"))
-    words = around.select(F.explode(F.regexp_extract_all(
-        "code", F.lit("\\b[A-Za-z_][A-Za-z0-9_]{2,39}\\b"), F.lit(0))).alias("word"))
+        F.explode(F.array("c.before", "c.after")).alias("code")).distinct()
+    # Copies of a text count once.
+    words = around.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        "code", F.lit("\\b[A-Za-z_][A-Za-z0-9_]{2,39}\\b"), F.lit(0)))).alias("word"))
     # A bounded dictionary: the most common identifiers, the best last (closest to the data).
     common = (words.groupBy("word").count().filter("`count` > 1")
               .orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
