@@ -68,6 +68,14 @@ def test_one_document_of_each_group_stays(make_docs):
     assert nd.near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_rows_that_share_a_doc_id_are_judged_by_their_texts(make_docs):
+    copied, near, unique = "a b c d e f g", " ".join(map(str, range(60))), "h i j k l m n"
+    rows = [(1, copied), (5, copied), (5, unique), (2, near), (5, near + " x"), (5, "o p q r s t")]
+    kept = nd.drop_near_duplicates(make_docs(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [
+        (1, copied), (2, near), (5, unique), (5, "o p q r s t")]
+
+
 def test_signature_estimates_similarity():
     r = np.random.default_rng(2)
     names = r.integers(0, 2**63, 5000).astype(np.uint64)

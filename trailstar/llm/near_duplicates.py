@@ -61,6 +61,11 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
+def set_name(shingles: np.ndarray) -> bytes:
+    """A 128-bit name that equal sets share."""
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def minhash(shingles: np.ndarray) -> np.ndarray:
     """The smallest of HASHES different scramblings of the shingles' names."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -74,21 +79,22 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit name of the set, and the signature as big-endian bytes."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.binary()),
-                        ("signature", pa.binary())])
+    """doc_id, text_hash, n_shingles, a 128-bit name of the set, and the signature as big-endian
+    bytes."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
+                        ("name", pa.binary()), ("signature", pa.binary())])
 
     def sign(batches):
         for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
                 found = shingle_set(text)
-                rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()),
+                rows.append((doc_id, text_hash, len(found), set_name(found),
                              minhash(found).astype(">u4").tobytes()))
             yield to_batch(rows, schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, name binary, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(
+        sign, "doc_id long, text_hash long, n_shingles long, name binary, signature binary")
 
 
 class Forest:
@@ -187,7 +193,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
 def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """(a, b) that connect the same documents as all links on full sets within ``clusters``.
 
-    ``clusters`` has id, component and n_shingles.
+    ``clusters`` has the id of each set, its component, n_shingles and name, and a doc_id that has it.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = clusters.groupBy("component").agg(
@@ -198,10 +204,10 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int) -> DataF
                       lambda b: (b != F.col("_block")) | (F.col("_blocks") == 1))
     placed = (clusters.join(sizes, "component").withColumn("_blocks", blocks)
               .withColumn("_block", block).withColumn("_other", F.explode(others))
-              .select("id", "component", F.least("_block", "_other").alias("low"),
+              .select("id", "doc_id", "name", "component", F.least("_block", "_other").alias("low"),
                       F.greatest("_block", "_other").alias("high")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    met = (texts.join(placed, "id").select("component", "low", "high", "id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    met = (texts.join(placed, "doc_id").select("component", "low", "high", "id", "name", "text")
            .repartition(parts, "component", "low", "high")
            .sortWithinPartitions("component", "low", "high", "id"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -213,12 +219,15 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int) -> DataF
         key, ids, sets = None, [], []
         for batch in slices(batches):
             rows = []
-            for *group, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for *group, set_id, name, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if group != key:
                     rows += settle(ids, sets) if len(ids) > 1 else []
                     key, ids, sets = group, [], []
-                ids.append(doc_id)
-                sets.append(shingle_set(text))
+                found = shingle_set(text)
+                # Other rows may have the same doc_id.
+                if set_name(found) == name and set_id not in ids[-1:]:
+                    ids.append(set_id)
+                    sets.append(found)
             yield to_batch(rows, schema)
         if len(ids) > 1:
             yield to_batch(settle(ids, sets), schema)
@@ -226,40 +235,49 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int) -> DataF
     return met.mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
-
-    Documents are linked if their shingle sets share at least ``percent`` of their union, and a
-    component is named by its smallest doc_id, the one that is kept.  Documents without words
-    are linked with nothing.  A null doc_id links nothing either: it has no component and is
-    kept.  Rows with the same doc_id count as one document and get the same component.
-    """
+def _judged(docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of near_duplicates, with text_hash."""
     spark = docs.sparkSession
     path = scratch_path(spark, "signatures")
     signatures(docs).write.parquet(path)
     signed = spark.read.parquet(path)
     named = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy("name")
-             .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
-                  F.first("n_shingles").alias("n_shingles")))
+             .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"),
+                  F.first("n_shingles").alias("n_shingles"))
+             .withColumn("id", F.monotonically_increasing_id()))
     path = scratch_path(spark, "distinct-sets")
     named.write.parquet(path)
     named = spark.read.parquet(path)
 
     clusters = connected_components(candidate_links(named.select("id", "signature")))
-    links = confirmed_links(docs, clusters.join(named.select("id", "n_shingles"), "id"), percent)
+    links = confirmed_links(docs, clusters.join(named.drop("signature"), "id"), percent)
     found = connected_components(links)
-    found = named.select("name", "id").join(found, "id", "left").select(
-        "name", F.coalesce("component", "id").alias("component"))
+    lowest = (found.join(named.select("id", "doc_id"), "id").groupBy("component")
+              .agg(F.min("doc_id").alias("lowest")))
+    found = named.select("name", "id", "doc_id").join(found.join(lowest, "component"), "id", "left") \
+        .select("name", F.coalesce("lowest", "doc_id").alias("component"))
     linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     return (signed.drop("signature").join(found, "name", "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "text_hash", "n_shingles",
                     F.when(linked, F.col("component")).otherwise(F.col("doc_id"))
                     .alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    Documents are linked if their shingle sets share at least ``percent`` of their union, and a
+    component is named by its smallest doc_id, the one that is kept.  Documents without words
+    are linked with nothing.  A null doc_id links nothing either: it has no component and is
+    kept.  Rows with the same doc_id but other texts are judged each by its own text.
+    """
+    return _judged(docs, percent).drop("text_hash")
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each component, all columns kept."""
-    gone = near_duplicates(docs, percent).filter("not kept").select(
-        F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = _judged(docs, percent).filter("not kept").select(
+        F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_gone_text")).distinct()
+    return docs.join(gone, (docs["doc_id"] == gone["_gone"])
+                     & (F.xxhash64(docs["text"]) == gone["_gone_text"]), "left_anti")
