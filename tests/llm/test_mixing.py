@@ -45,6 +45,12 @@ def test_entropy_target_and_budget(spark, make_docs):
         assert drawn[source] == pytest.approx(3000 * weight, rel=0.05, abs=30)
 
 
+def test_order_keeps_blocks_together(make_docs):
+    rows = mix_sources(corpus(make_docs)).orderBy("mix_order").collect()
+    blocks = [(r.source, r.mix_pass, r.mix_block) for r in rows]
+    assert 1 + sum(a != b for a, b in zip(blocks, blocks[1:])) == len(set(blocks)) < len(rows)
+
+
 def test_runs_without_python(make_docs):
     plan = mix_sources(corpus(make_docs))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan

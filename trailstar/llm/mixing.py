@@ -68,7 +68,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", tokens: Column | No
     """``docs`` drawn to the mixed weights; every column kept, plus what the draw did.
 
     Added columns: ``mix_weight`` of the source, ``mix_pass`` (0 for the first pass over the
-    source), ``mix_block`` and ``mix_order``, a random key to sort the output by.  ``budget`` is
+    source), ``mix_block`` and ``mix_order``, a random key to sort the output by,
+    which keeps blocks together.  ``budget`` is
     the number of tokens to draw; by default the smallest with which each document is drawn at
     least once.  Null is a source of its own.  Sources without tokens are drawn once.
     ``tokens`` counts a document's tokens and defaults to its words.
@@ -103,10 +104,13 @@ def mix_sources(docs: DataFrame, source_col: str = "source", tokens: Column | No
                       F.coalesce(F.floor(F.col("_draw") / F.col("_total"))
                                  + (F.col("_before") < rest).cast("int"),
                                  F.lit(1)).cast("int").alias("_passes")))
+    # Whole blocks in random order, and the documents of each in random order.
+    of_block = F.xxhash64(F.lit(seed), "mix_pass", "_source", "_block")
+    of_row = F.xxhash64(F.lit(seed), "mix_pass", "_source", "_block", *docs.columns[:1])
+    order = F.shiftleft(of_block, 32).bitwiseOR(F.shiftrightunsigned(of_row, 32))
     marked = docs.withColumns({"_source": source, "_block": block.cast("int")})
     return (marked.join(passes, ["_source", "_block"])
             .filter("_passes > 0")
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
             .select(*docs.columns, "mix_weight", "mix_pass", F.col("_block").alias("mix_block"),
-                    F.xxhash64(F.lit(seed), "mix_pass", "_source", "_block",
-                               *docs.columns[:1]).alias("mix_order")))
+                    order.alias("mix_order")))
