@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailstar.llm import (contamination, mixing, near_duplicates, quality, repeated_strings,
-                           secret_scan, sharding, token_files, url_rules, warc)
+from trailstar.llm import (contamination, fill_in_middle, hard_negatives, mixing, near_duplicates,
+                           quality, repeated_strings, secret_scan, sharding, token_files, toxicity,
+                           url_rules, warc)
 from trailstar.session import configure
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -74,3 +76,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.quality_measures(_table(spark, folder, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut for filling in its middle, and digests of the result.
+
+    ``restored_sha256`` is that of the text rebuilt from the result alone.
+    """
+    cut = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    form, output = F.col("fim_form"), F.col("fim_text")
+    return cut.select(
+        "doc_id", F.col("fim_units").alias("n"), form.alias("form"),
+        F.col("fim_prefix_chars").alias("prefix_chars"), F.col("fim_middle_chars").alias("middle_chars"),
+        F.sha2(output.cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(form, output).cast("binary"), 256)
+        .alias("restored_sha256"))
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    configure(vectors.sparkSession)
+    return hard_negatives.mine_hard_negatives(vectors)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model learnt from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

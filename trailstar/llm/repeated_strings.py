@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailstar.llm.storage import new_file, open_file, slices
+from trailstar.llm.storage import new_file, open_file, shared_folder, slices
 from trailstar.session import scratch_path
 
 GRAM = 16
@@ -301,7 +301,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < 2 * GRAM + 2:
         raise ValueError(f"length must be at least {2 * GRAM + 2}")
     spark = docs.sparkSession
-    folder = scratch_path(spark, "string-blocks")
+    folder = shared_folder(spark, scratch_path(spark, "string-blocks"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // (2 * BLOCK_BYTES)
 

@@ -12,18 +12,35 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
 
 #: Rows that a task turns into Python objects at a time.
 SLICE_ROWS = 256
 
 
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the file system that Spark takes it to be on, for use inside tasks.
+
+    A path without a scheme lies on the cluster's default file system, which only the driver knows.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toString()
+
+
+def arrow_uri(uri: str) -> str:
+    """``uri`` as Arrow writes it: Hadoop's names for S3 are s3a and s3n."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system of ``uri`` (local, HDFS, S3, GCS) and the path in it."""
     if uri.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+    return pafs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def new_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:

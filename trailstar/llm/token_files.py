@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from trailstar.llm.storage import gathered, new_file, open_file, to_batch
+from trailstar.llm.storage import gathered, new_file, open_file, shared_folder, to_batch
 from trailstar.session import scratch_path
 
 MAGIC = b"DAC1"
@@ -212,6 +212,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
     start, the number of tokens in all files before.
     """
     spark = docs.sparkSession
+    folder = shared_folder(spark, folder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = pa.schema([("path", pa.string()), ("seq", pa.int32()), ("docs", pa.int64()),
                         ("tokens", pa.int64())])

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailstar.llm.storage import new_file, open_file, slices, to_batch
+from trailstar.llm.storage import new_file, open_file, shared_folder, slices, to_batch
 from trailstar.session import scratch_path
 
 FRAME_BYTES = 1 << 20
@@ -143,6 +143,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     Null html is an empty payload.  A null page_id is never referred to unless no other exists.
     """
     spark = pages.sparkSession
+    folder = shared_folder(spark, folder)
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"))
     rows = rows.withColumn("_digest", F.sha2("html", 256))
