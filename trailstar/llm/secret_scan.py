@@ -6,12 +6,15 @@ that continue them.  Each is compressed after its surroundings,
 with Zstandard primed by the identifiers that are common around all candidates; possible secrets
 are blanked in both, so that copies of a secret do not explain it.  The bytes that
 the candidate adds tell how new it is.  A name that the code uses elsewhere costs a few bytes,
-a random secret about one byte per character, and only such strings are reported.
+a random secret about one byte per character, and only such strings are reported.  Long random
+strings of few different characters cost less, so they are held against a random string of the
+same characters and length.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pyarrow as pa
@@ -46,6 +49,10 @@ DICTIONARY_WORDS = 2000
 #: Bytes that each character of a reported string adds at least.
 NOVELTY = 0.8
 
+#: Strings from this length on may also cost RANDOM_SHARE of a random string of their characters,
+#: of which there must be FEW_CHARACTERS at least.
+LONG, RANDOM_SHARE, FEW_CHARACTERS = 48, 0.93, 10
+
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
 _CANDIDATE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("before", pa.string()),
                         ("value", pa.string()), ("after", pa.string())])
@@ -123,6 +130,19 @@ def marginal_bytes(packer: zstandard.ZstdCompressor, before: str, value: str, af
     return len(packer.compress(known + b"\n" + new)) - len(packer.compress(known + b"\n"))
 
 
+def is_novel(packer: zstandard.ZstdCompressor, before: str, value: str, after: str,
+             novelty: float) -> bool:
+    """Whether ``value`` adds about as many bytes as a random string would."""
+    added = marginal_bytes(packer, before, value, after)
+    if added >= novelty * len(value):
+        return True
+    characters = sorted(set(value))
+    if len(value) < LONG or len(characters) < FEW_CHARACTERS:
+        return False
+    drawn = "".join(random.Random(len(value)).choices(characters, k=len(value)))
+    return added >= RANDOM_SHARE * marginal_bytes(packer, before, drawn, after)
+
+
 def find_secrets(docs: DataFrame, novelty: float = NOVELTY) -> DataFrame:
     """One row per document with the secrets of its whole text.
 
@@ -173,8 +193,7 @@ def find_secrets(docs: DataFrame, novelty: float = NOVELTY) -> DataFrame:
             for doc_id, base, more in zip(*(c.to_pylist() for c in batch.columns)):
                 base = [(b["kind"], b["start"], b["end"]) for b in base]
                 new = [(3, c["start"], c["end"]) for c in more
-                       if marginal_bytes(packer, c["before"], c["value"], c["after"])
-                       >= novelty * len(c["value"])]
+                       if is_novel(packer, c["before"], c["value"], c["after"], novelty)]
                 n = [sum(k == kind for k, _, _ in base) for kind in range(3)]
                 rows.append((doc_id, *n, hashlib.sha256(text(base).encode()).hexdigest(),
                              text(sorted(base + new, key=lambda s: (s[1], s[0]))), len(new)))
