@@ -208,7 +208,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                             rows.append(describe(fields, block))
                         yield to_batch(rows, schema)
 
-    return (index.select("path").distinct().repartition(parts, "path").mapInArrow(
+    # Dealt by a hash: by the path itself the rows are dealt already, and Spark would put the few
+    # bytes of path names, and with them all archives, into one task.
+    return (index.select("path").distinct().repartition(parts, F.xxhash64("path")).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, url string"))
 
