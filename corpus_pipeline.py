@@ -1,7 +1,9 @@
 """From raw documents to token files: clean, deduplicate, decontaminate, mix, tokenize.
 
 Every stage takes (spark, docs, folder) and returns a DataFrame, which is written as Parquet and
-read again as the next stage's ``docs``.  All but the last return the columns of documents.
+read again as the next stage's ``docs``.  All but the last return the columns of documents, and
+further columns of the input stay as they are.  Null and empty texts have no words, so the first
+stage drops them.  Rows repeated whole are one document: all of them stay or go.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str)
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, those of small sources up to 1.5 times as often as those of large ones."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.draw_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from trailstar.llm.mixing import find_exponent, mix_sources
+from trailstar.llm.mixing import draw_documents, find_exponent, mix_sources
 
 WORDS = {"big": 6000, "mid": 900, "small": 300, None: 90}
 
@@ -59,3 +59,21 @@ def test_runs_without_python(make_docs):
 def test_empty_table_and_no_tokens(make_docs):
     assert mix_sources(make_docs(["a"]).filter("false")).count() == 0
     assert mix_sources(make_docs([None, ""])).filter(F.col("mix_pass") == 0).count() == 2
+
+
+def test_clashing_columns(make_docs):
+    docs = corpus(make_docs).withColumns({"mix_weight": F.lit("mine"), "_source": F.lit(3),
+                                          "_block": F.lit("b"), "_passes": F.lit(0), "doc": F.lit(1)})
+    mixed = mix_sources(docs)
+    assert mixed.columns == [c for c in docs.columns if c != "mix_weight"] + [
+        "mix_weight", "mix_pass", "mix_block", "mix_order"]
+    assert mixed.filter("mix_weight >= 0 and _source = 3 and _block = 'b'").count() == mixed.count()
+    drawn = draw_documents(docs)
+    assert drawn.schema.simpleString() == docs.schema.simpleString()
+    assert drawn.filter("mix_weight = 'mine'").count() == mixed.count()
+
+
+def test_repeated_rows_and_long_texts(make_docs):
+    docs = make_docs([(1, "same text")] * 4 + [(2, "long " * 300_000)], ["a"] * 4 + ["b"])
+    drawn = Counter(r.doc_id for r in mix_sources(docs).collect())
+    assert drawn[1] % 4 == 0 and drawn[1] >= 4 and drawn[2] >= 1

@@ -62,6 +62,10 @@ def _entropy(z: float, s: float) -> float:
     return math.log(z) - s / z
 
 
+#: Columns that say how a document was drawn.
+ADDED = ["mix_weight", "mix_pass", "mix_block", "mix_order"]
+
+
 def mix_sources(docs: DataFrame, source_col: str = "source", tokens: Column | None = None,
                 target_entropy: float | None = None, max_repeats: float | None = 1.5,
                 budget: int | None = None, seed: int = 0) -> DataFrame:
@@ -69,16 +73,30 @@ def mix_sources(docs: DataFrame, source_col: str = "source", tokens: Column | No
 
     Added columns: ``mix_weight`` of the source, ``mix_pass`` (0 for the first pass over the
     source), ``mix_block`` and ``mix_order``, a random key to sort the output by,
-    which keeps blocks together.  ``budget`` is
+    which keeps blocks together.  They take the place of input columns with these names.  ``budget`` is
     the number of tokens to draw; by default the smallest with which each document is drawn at
     least once.  Null is a source of its own.  Sources without tokens are drawn once.
     ``tokens`` counts a document's tokens and defaults to its words.
     """
+    drawn = _drawn(docs, source_col, tokens, target_entropy, max_repeats, budget, seed)
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ADDED]
+    return drawn.select(*kept, *ADDED)
+
+
+def draw_documents(docs: DataFrame, source_col: str = "source", tokens: Column | None = None,
+                   target_entropy: float | None = None, max_repeats: float | None = 1.5,
+                   budget: int | None = None, seed: int = 0) -> DataFrame:
+    """The rows of mix_sources with the columns of ``docs`` alone."""
+    return _drawn(docs, source_col, tokens, target_entropy, max_repeats, budget, seed).select("doc.*")
+
+
+def _drawn(docs, source_col, tokens, target_entropy, max_repeats, budget, seed) -> DataFrame:
+    """Every draw as the whole row ``doc`` and the columns ADDED."""
     spark = docs.sparkSession
     tokens = count_words(F.col("text")) if tokens is None else tokens
     source = F.to_json(F.struct(F.col(source_col).alias("s")))  # null becomes a value
-    block = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns
-                                             if c in ("doc_id", "text")][:1]), F.lit(BLOCKS))
+    name = F.col(next(c for c in ("doc_id", "text", source_col) if c in docs.columns))
+    block = F.pmod(F.xxhash64(F.lit(seed), name), F.lit(BLOCKS))
     path = scratch_path(spark, "mix-blocks")
     (docs.select(source.alias("_source"), block.cast("int").alias("_block"),
                  tokens.alias("_tokens"))
@@ -106,11 +124,13 @@ def mix_sources(docs: DataFrame, source_col: str = "source", tokens: Column | No
                                  F.lit(1)).cast("int").alias("_passes")))
     # Whole blocks in random order, and the documents of each in random order.
     of_block = F.xxhash64(F.lit(seed), "mix_pass", "_source", "_block")
-    of_row = F.xxhash64(F.lit(seed), "mix_pass", "_source", "_block", *docs.columns[:1])
+    of_row = F.xxhash64(F.lit(seed), "mix_pass", "_source", "_block", "_name")
     order = F.shiftleft(of_block, 32).bitwiseOR(F.shiftrightunsigned(of_row, 32))
-    marked = docs.withColumns({"_source": source, "_block": block.cast("int")})
+    # The input row travels as one value, so that none of its columns can clash with others.
+    marked = docs.select(F.struct("*").alias("doc"), name.alias("_name"), source.alias("_source"),
+                         block.cast("int").alias("_block"))
     return (marked.join(passes, ["_source", "_block"])
             .filter("_passes > 0")
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
-            .select(*docs.columns, "mix_weight", "mix_pass", F.col("_block").alias("mix_block"),
+            .select("doc", "mix_weight", "mix_pass", F.col("_block").alias("mix_block"),
                     order.alias("mix_order")))
