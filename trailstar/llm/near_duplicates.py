@@ -33,7 +33,7 @@ NEIGHBOURS = 6
 #: Share of equal hashes from which a pair is a candidate: five standard deviations below 0.75.
 CANDIDATE = 0.5
 #: Shingles of the documents that meet in one task.
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 2_000_000
 
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _FACTORS = np.random.default_rng(20).integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)

@@ -63,6 +63,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
 
 def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -76,6 +77,8 @@ def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             held, held_bytes = [], 0
     if held:
         yield pa.concat_batches(held)
+    held = None
+    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
 
 def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -21,6 +21,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -33,7 +34,9 @@ BLOCK = 512
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 4_000_000
 #: Texts of about this size are encoded at a time.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
+#: Tokens that are read back at a time, at least those of one document.
+READ_TOKENS = 1_000_000
 #: Stored for a null doc_id.
 NO_ID = -2**63
 
@@ -115,6 +118,55 @@ class TokenFile:
         return values
 
 
+class WordCodes:
+    """Token ids of words under 128-bit names, in arrays.
+
+    A dictionary of as many words would take ten times the memory.
+    """
+
+    #: Words that are remembered; each takes about 40 bytes.
+    LIMIT = 1_500_000
+
+    def __init__(self):
+        self.names = np.zeros((2, 0), np.uint64)
+        self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.used = np.zeros(0, np.int32)  # number of the last batch with the word
+        self.ids = np.zeros(0, np.uint32)
+        self.batch = 0
+
+    def find(self, names: np.ndarray) -> np.ndarray:
+        """The place of each name, or -1."""
+        self.batch += 1
+        if not self.names.shape[1]:
+            return np.full(names.shape[1], -1)
+        at = np.minimum(np.searchsorted(self.names[0], names[0]), self.names.shape[1] - 1)
+        known = (self.names[:, at] == names).all(0)
+        self.used[at[known]] = self.batch
+        return np.where(known, at, -1)
+
+    def add(self, names: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Remember new words, whose ids follow each other in ``ids``."""
+        starts = np.cumsum(lengths) - lengths + len(self.ids)
+        self.ids = np.concatenate([self.ids, ids])
+        order = np.argsort(np.concatenate([self.names[0], names[0]]), kind="stable")
+        self.names = np.concatenate([self.names, names], axis=1)[:, order]
+        self.starts = np.concatenate([self.starts, starts]).astype(np.int32)[order]
+        self.lengths = np.concatenate([self.lengths, lengths]).astype(np.int32)[order]
+        self.used = np.concatenate([self.used, np.full(len(lengths), self.batch, np.int32)])[order]
+        if len(self.used) > self.LIMIT:  # keep the half that was used last
+            keep = np.sort(np.argsort(self.used, kind="stable")[-self.LIMIT // 2:])
+            self.ids = self.ids[ranges(self.starts[keep], self.lengths[keep])]
+            self.names, self.lengths = self.names[:, keep], self.lengths[keep]
+            self.used = self.used[keep]
+            self.starts = (np.cumsum(self.lengths) - self.lengths).astype(np.int32)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... of every range, one range after the other."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class CachedEncoder:
     """Token ids of whole texts, with the ids of repeated words remembered.
 
@@ -123,8 +175,8 @@ class CachedEncoder:
     of a batch, and only those pass through Python.
     """
 
-    LIMIT = 900_000
     _LONG = 64
+    _AT_ONCE = 20_000  # pieces that the tokenizer gets in one call
     #: White space beyond ASCII, in UTF-8.
     _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
                              rb"|\xe2\x81\x9f|\xe3\x80\x80")
@@ -133,8 +185,7 @@ class CachedEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.known = WordCodes()
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Flags of single spaces between two characters that are no white space."""
@@ -146,24 +197,30 @@ class CachedEncoder:
         cuts[1:-2] = (data[1:-1] == 0x20) & solid[:-2] & solid[2:]
         return cuts
 
-    def _codes(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece as little-endian uint32 bytes."""
-        recent, older = self.recent, self.older
-        codes = [recent.get(piece) for piece in pieces]
-        missing = [i for i, code in enumerate(codes) if code is None]
-        new = []
-        for i in missing:
-            codes[i] = older.get(pieces[i])
-            if codes[i] is None:
-                new.append(i)
-        encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in new],
-                                                   add_special_tokens=False)
-        for i, code in zip(new, encoded):
-            codes[i] = array("I", code.ids).tobytes()
-        recent.update((pieces[i], codes[i]) for i in missing if len(pieces[i]) <= self._LONG)
-        if len(recent) > self.LIMIT:  # keep what was used lately
-            self.older, self.recent = recent, {}
-        return codes
+    def _codes(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, starts, lengths): where the ids of each piece stand."""
+        known = self.known
+        names = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.uint64).reshape(-1, 2).T
+        at = known.find(names)
+        missing = np.flatnonzero(at < 0)
+        lengths, codes = np.zeros(len(missing), np.int64), array("I")
+        for first in range(0, len(missing), self._AT_ONCE):
+            some = missing[first:first + self._AT_ONCE].tolist()
+            for i, code in enumerate(self.tokenizer.encode_batch_fast(
+                    [pieces[i].decode() for i in some], add_special_tokens=False), first):
+                lengths[i] = len(code.ids)
+                codes.extend(code.ids)
+        codes = np.frombuffer(codes, np.uint32) if codes else np.zeros(0, np.uint32)
+        ids = np.concatenate([known.ids, codes])
+        new = np.cumsum(lengths) - lengths
+        starts, sizes = np.zeros((2, len(pieces)), np.int64)
+        found = np.flatnonzero(at >= 0)
+        starts[found], sizes[found] = known.starts[at[found]], known.lengths[at[found]]
+        starts[missing], sizes[missing] = new + len(known.ids), lengths
+        short = np.fromiter((len(pieces[i]) <= self._LONG for i in missing.tolist()), bool, len(missing))
+        if short.any():
+            known.add(names[:, missing[short]], lengths[short], codes[ranges(new[short], lengths[short])])
+        return ids, starts, sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids (uint32) of all ``texts`` in a row, and how many each text has.
@@ -182,15 +239,11 @@ class CachedEncoder:
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(bounds) - 1,
             [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-        codes = self._codes(pieces.dictionary.to_pylist())
+        ids, starts, lengths = self._codes(pieces.dictionary.to_pylist())
         which = pieces.indices.to_numpy()
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        starts = np.cumsum(lengths) - lengths
         sizes = lengths[which]
         until = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(starts[which] - until[:-1], sizes) + np.arange(until[-1])
-        ids = np.frombuffer(b"".join(codes), np.uint32)[at]
-        return ids, np.diff(until[np.searchsorted(bounds, ends)])
+        return ids[ranges(starts[which], sizes)], np.diff(until[np.searchsorted(bounds, ends)])
 
 
 _ENCODERS: dict[str, CachedEncoder] = {}
@@ -274,11 +327,15 @@ def read_documents(files: DataFrame) -> DataFrame:
             for path, first in zip(*(c.to_pylist() for c in batch.columns)):
                 with open_file(path) as file:
                     tokens = TokenFile(file)
-                    start, rows = 0, []
-                    for doc_id, end in zip(tokens.doc_ids.tolist(), tokens.ends.tolist()):
-                        ids = tokens.tokens(start, end).astype("<u4", copy=False)
-                        rows.append((None if doc_id == NO_ID else doc_id, first + start,
-                                     end - start, zlib.crc32(ids.tobytes())))
+                    ends, start, rows = tokens.ends.astype(np.int64), 0, []
+                    read_from = read_to = 0
+                    for doc_id, end in zip(tokens.doc_ids.tolist(), ends.tolist()):
+                        if end > read_to:
+                            last = np.searchsorted(ends, start + READ_TOKENS, side="right") - 1
+                            read_from, read_to = start, max(end, int(ends[last]) if last >= 0 else 0)
+                            ids = tokens.tokens(read_from, read_to).astype("<u4", copy=False)
+                        rows.append((None if doc_id == NO_ID else doc_id, first + start, end - start,
+                                     zlib.crc32(ids[start - read_from:end - read_from].tobytes())))
                         start = end
                 yield to_batch(rows, schema)
 
