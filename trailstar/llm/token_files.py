@@ -208,14 +208,15 @@ class CachedEncoder:
             some = missing[first:first + self._AT_ONCE].tolist()
             for i, code in enumerate(self.tokenizer.encode_batch_fast(
                     [pieces[i].decode() for i in some], add_special_tokens=False), first):
-                lengths[i] = len(code.ids)
-                codes.extend(code.ids)
+                found = code.ids  # a new list each time
+                lengths[i] = len(found)
+                codes.extend(found)
         codes = np.frombuffer(codes, np.uint32) if codes else np.zeros(0, np.uint32)
         ids = np.concatenate([known.ids, codes])
         new = np.cumsum(lengths) - lengths
         starts, sizes = np.zeros((2, len(pieces)), np.int64)
-        found = np.flatnonzero(at >= 0)
-        starts[found], sizes[found] = known.starts[at[found]], known.lengths[at[found]]
+        old = np.flatnonzero(at >= 0)
+        starts[old], sizes[old] = known.starts[at[old]], known.lengths[at[old]]
         starts[missing], sizes[missing] = new + len(known.ids), lengths
         short = np.fromiter((len(pieces[i]) <= self._LONG for i in missing.tolist()), bool, len(missing))
         if short.any():
