@@ -85,7 +85,7 @@ def test_sales_load_rerun_adds_nothing(spark, sf001):
 
 
 def test_rep_dimension_tracks_office_only(spark, sf001):
-    dim = sales.dim_sales_rep(spark, RawTables(spark, sf001).sales_reps)
+    dim = sales.dim_sales_rep(RawTables(spark, sf001).sales_reps)
     per_rep = dim.groupBy("sales_rep_id").agg(F.sum(F.col("scd_active").cast("int")).alias("a"))
     assert per_rep.filter("a != 1").count() == 0
 

@@ -6,17 +6,21 @@ it first if the raw tables have changed (``geocaching_star``).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailstar.plans import insights, reports
-from trailstar.plans.geocaching import geocaching_star
+from trailstar.plans.geocaching import GeocachingLoad, geocaching_star, two_nights
 from trailstar.sources.tables import RawTables
 from trailstar.warehouse import (close_run, input_state, open_run, replace_table, warehouse,
                                  warehouse_path)
 
+#: What came before this date is in the warehouse when a nightly update starts.
+NIGHT_ONE_ENDS = dt.date(2025, 1, 1)
+
 
 def _star(spark, sf_dir):
     return geocaching_star(spark, sf_dir)
@@ -143,6 +147,37 @@ def run_geocaching_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts
 
 
+def run_geocaching_update(spark: SparkSession, sf_dir: str,
+                          cutoff: dt.date = NIGHT_ONE_ENDS) -> DataFrame:
+    """Rows of every table after a load of what came before ``cutoff``, and after its update."""
+    from trailstar.plans import loads
+    store, one, two = two_nights(spark, sf_dir, cutoff)
+    before, after = (loads.table_rows(store, night.run_id) for night in (one, two))
+    return spark.createDataFrame([(t, before[t], after[t]) for t in after],
+                                 "table_name string, rows_before long, rows_after long")
+
+
+def lasting_user_keys(spark: SparkSession, sf_dir: str, cutoff: dt.date = NIGHT_ONE_ENDS) -> DataFrame:
+    """The key of every user version after a first load and after a rebuild, with its stored finds."""
+    store, one, two = two_nights(spark, sf_dir, cutoff)
+    load = GeocachingLoad(spark, RawTables(spark, sf_dir), store)
+    rebuilt = load.user_versions(two.logs, load.extract_dates())
+    version = ["user_id", "scd_version"]
+    before = one.dim_user.select(*version, F.col("user_sk").alias("user_sk_before"))
+    finds = two.fact.groupBy(F.col("dim_user_sk").alias("user_sk")).agg(F.count("*").alias("finds"))
+    return (rebuilt.join(before, version, "left").join(finds, "user_sk", "left")
+            .select(*version, "user_sk_before", "user_sk", F.coalesce("finds", F.lit(0)).alias("finds")))
+
+
+def update_find_totals(spark: SparkSession, sf_dir: str, cutoff: dt.date = NIGHT_ONE_ENDS) -> DataFrame:
+    """Stored finds per month, treasure type and rain after an update, and those before it."""
+    _, one, two = two_nights(spark, sf_dir, cutoff)
+    group = ["year", "month", "treasure_type_sk", "rain_id"]
+    before = one.find_totals.select(*group, F.col("finds").alias("finds_before"))
+    return two.find_totals.join(before, group, "left").select(
+        *group, "finds", "total_duration", F.coalesce("finds_before", F.lit(0)).alias("finds_before"))
+
+
 # users --------------------------------------------------------------------------------------
 
 def user_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,9 +206,9 @@ def load_dim_user_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = RawTables(spark, sf_dir)
     dates = users.extract_dates(raw.hunters)
     p = users.profiles(raw.hunters, raw.cities, raw.countries, raw.treasures, raw.treasure_log,
-                       dates=dates, strict=True).checkpoint(eager=True)
+                       dates=dates[:2], strict=True)
     return replace_table(spark, sf_dir, "dim_user_merged", users.dim_user_history(
-        spark, p, dates, upto=dates[min(1, len(dates) - 1)]))
+        p, dates[:2]))
 
 
 def load_dim_user_append_version(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -308,7 +343,7 @@ def _sales(spark, sf_dir, loaded_before=None, *, default=True):
     from trailstar.plans import calendar, sales
     raw = RawTables(spark, sf_dir)
     dim_date = calendar.dim_day_quarter(raw.rep_orders).checkpoint(eager=True)
-    reps = sales.dim_sales_rep(spark, raw.sales_reps)
+    reps = sales.dim_sales_rep(raw.sales_reps)
     c = sales.DEFAULT_LOADED_BEFORE if default else loaded_before
     resolved = sales.resolve_orders(sales.candidate_orders(raw.rep_orders, c), dim_date, reps)
     return dim_date, reps, resolved
@@ -321,9 +356,15 @@ def load_dim_day_quarter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dim_sales_rep_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rep dimension after the latest extract; the stored table has one snapshot per extract."""
     from trailstar.plans import sales
-    return replace_table(spark, sf_dir, "dim_sales_rep",
-                         sales.dim_sales_rep(spark, RawTables(spark, sf_dir).sales_reps))
+    reps = RawTables(spark, sf_dir).sales_reps
+    store = warehouse(spark, sf_dir, "tables")
+    store.write_snapshot("dim_sales_rep_by_extract", sales.dim_sales_rep_by_extract(reps),
+                         partition_by=["extract_date"])
+    stored = store.read("dim_sales_rep_by_extract")
+    latest = stored.agg(F.max("extract_date")).first()[0]
+    return stored.filter(F.col("extract_date") == F.lit(latest)).drop("extract_date")
 
 
 def latest_rep_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -462,7 +503,7 @@ def stream_sales_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.streaming.runner import table_stream
     raw = RawTables(spark, sf_dir)
     dim_date = calendar.dim_day_quarter(raw.rep_orders).checkpoint(eager=True)
-    reps = sales.dim_sales_rep(spark, raw.sales_reps)
+    reps = sales.dim_sales_rep(raw.sales_reps)
     store, ckpt = _stream_paths(spark, sf_dir, "stream-sales")
     return streams.stream_sales_fact_append(table_stream(spark, sf_dir, "rep_orders"), dim_date,
                                             reps, store, ckpt)

@@ -10,6 +10,8 @@ more than one partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,20 @@ def max_key(df: DataFrame, key_col: str) -> int:
     """Largest stored key, 0 for an empty table (one scalar to the driver)."""
     value = df.agg(F.max(key_col)).first()[0]
     return int(value) if value is not None else 0
+
+
+def assign_lasting_keys(store, table_name: str, df: DataFrame, identity: list[str],
+                        key_col: str) -> DataFrame:
+    """Add ``key_col``: the key that a row's ``identity`` has for good.
+
+    Keys lie in the appended table ``table_name`` of ``store``.  Identities without a key get new ones
+    above all others, which are stored before anyone can use them; so neither a rebuild nor a stop
+    half way gives a key twice or changes one.
+    """
+    known = store.read_appended(table_name)
+    new = df.select(*identity).distinct()
+    if known is not None:
+        new = new.join(known, identity, "left_anti")
+    start = 0 if known is None else max_key(known, key_col)
+    store.append(table_name, assign_dense_keys(new, identity, key_col, start), uuid.uuid4().hex)
+    return df.join(store.read_appended(table_name), identity)

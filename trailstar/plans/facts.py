@@ -63,10 +63,55 @@ def resolve_found_logs(logs: DataFrame, dim_user: DataFrame, attributes: DataFra
         X.elapsed_seconds("session_start", "log_time").alias("duration"),
         F.lit(load_ts).cast("timestamp_ntz").alias("creation_date"),
         F.lit(1).alias("constant"),
-        "log_time", "session_start",
+        "log_time", "session_start", "city_key", "hour_ts",
     )
 
 
+def changed_values(before: DataFrame, now: DataFrame, columns: list[str], key: list[str]) -> DataFrame:
+    """Distinct ``key`` values of the rows that only one of two tables has, judged by ``columns``."""
+    both = before.select(*columns, F.lit(-1).alias("_n")).unionByName(
+        now.select(*columns, F.lit(1).alias("_n")))
+    return (both.groupBy(*columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
+            .select(*key).distinct())
+
+
+def outdated(resolved: DataFrame, users: DataFrame, treasures: DataFrame, hours: DataFrame) -> DataFrame:
+    """Resolved logs with a lookup in one of the changed ``users`` (user_id), ``treasures``
+    (treasure_id) or ``hours`` of weather (city_key, hour_ts)."""
+    flagged = (resolved
+               .join(users.select(F.col("user_id").alias("hunter_id"), F.lit(True).alias("_u")),
+                     "hunter_id", "left")
+               .join(treasures.withColumn("_t", F.lit(True)), "treasure_id", "left")
+               .join(hours.withColumn("_h", F.lit(True)), ["city_key", "hour_ts"], "left"))
+    return flagged.filter(F.coalesce("_u", "_t", "_h").isNotNull()).select(*resolved.columns)
+
+
+def as_logs(resolved: DataFrame) -> DataFrame:
+    """The visit logs that were resolved."""
+    return resolved.select(F.col("log_id").alias("id"), "hunter_id", "treasure_id",
+                           F.lit(2).alias("log_type"), "log_time", "session_start")
+
+
+def find_totals(came: DataFrame, went: DataFrame | None = None,
+                totals: DataFrame | None = None) -> DataFrame:
+    """Finds and their duration per month, treasure type and rain, carried on from ``totals``.
+
+    ``came`` and ``went`` are resolved logs; rejected ones do not count.
+    """
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return accepted(rows).select(
+            F.year("session_start").alias("year"), F.month("session_start").alias("month"),
+            F.col("dim_treasure_type_sk").alias("treasure_type_sk"), "rain_id",
+            F.lit(sign).cast("long").alias("finds"), (sign * F.col("duration")).alias("total_duration"))
+
+    rows = signed(came, 1)
+    if went is not None:
+        rows = rows.unionByName(signed(went, -1)).unionByName(totals)
+    return (rows.groupBy("year", "month", "treasure_type_sk", "rain_id")
+            .agg(F.sum("finds").alias("finds"), F.sum("total_duration").alias("total_duration"))
+            .filter("finds != 0"))
+
+
 def accepted(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("dim_user_sk").isNotNull()
                            & F.col("dim_treasure_type_sk").isNotNull()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,12 @@ def run_geocaching_load(spark: SparkSession, raw: RawTables, store: TableStore,
                         run_id: str = "run", load_ts: _dt.datetime | None = None) -> DataFrame:
     """Load every table in dependency order (resuming a stopped run) and report row counts."""
     GeocachingLoad(spark, raw, store, run_id=run_id, load_ts=load_ts).run()
-    rows = [(reported, int(store.entry(stored, run_id)["rows"]))
-            for stored, reported in GEOCACHING_TABLES]
-    return spark.createDataFrame(rows, "table_name string, rows long")
+    return spark.createDataFrame(list(table_rows(store, run_id).items()), "table_name string, rows long")
+
+
+def table_rows(store: TableStore, run_id: str) -> dict[str, int]:
+    """Rows of every reported table that a run wrote."""
+    return {reported: int(store.entry(stored, run_id)["rows"]) for stored, reported in GEOCACHING_TABLES}
 
 
 def run_sales_load(spark: SparkSession, raw: RawTables, store: TableStore,
@@ -40,16 +44,13 @@ def run_sales_load(spark: SparkSession, raw: RawTables, store: TableStore,
     if not store.entry("dim_date", run_id):
         store.write_snapshot("dim_date", calendar.dim_day_quarter(raw.rep_orders), run_id)
     dim_date = store.read("dim_date")
-    reps = sales.dim_sales_rep(spark, raw.sales_reps,
-                               store=TableStore(spark, f"{store.root}/rep_history"))
     if not store.entry("dim_sales_rep", run_id):
-        store.write_snapshot("dim_sales_rep", reps, run_id)
+        store.write_snapshot("dim_sales_rep", sales.dim_sales_rep(raw.sales_reps), run_id)
     reps = store.read("dim_sales_rep")
     resolved = sales.resolve_orders(sales.candidate_orders(raw.rep_orders, loaded_before),
                                     dim_date, reps).checkpoint(eager=True)
     existing = store.read_appended("fact_sales")
     added = sales.new_facts(sales.sales_facts(resolved), existing)
-    import uuid
     new_rows = store.append("fact_sales", added, tag=f"{run_id}-{uuid.uuid4().hex[:8]}")
     store.write_snapshot("fact_sales_rejects", sales.sales_rejects(resolved), run_id)
     rows = [("dim_date", store.entry("dim_date", run_id)["rows"]),

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailstar.operators import scd2
+from trailstar.operators import history, scd2
 from trailstar.operators.dedupe import first_per_key, latest_per_key, one_version_per_key
-from trailstar.plans.users import load_time
+from trailstar.operators.keys import assign_dense_keys
 
 REP_VALUES = ["name", "office"]
 REP_TRACKED = ["office"]
+REP_COLUMNS = ["sales_rep_sk", "sales_rep_id", *REP_VALUES, *scd2.SCD_COLUMNS]
 DEFAULT_LOADED_BEFORE = _dt.date(2025, 1, 1)
 SALES_FACT_COLUMNS = ["sales_id", "dim_date_sk", "dim_salesrep_sk", "revenue_mv", "count_mv"]
 
@@ -21,42 +22,34 @@ def rep_extract_dates(sales_reps: DataFrame) -> list[_dt.date]:
     return sorted(r[0] for r in sales_reps.select("extract_date").distinct().collect())
 
 
-def rep_snapshot(sales_reps: DataFrame, extract_date: _dt.date) -> DataFrame:
-    """One row per rep of one extract; exact repeats count once, two different rows fail."""
-    rows = (sales_reps.filter(F.col("extract_date") == F.lit(extract_date))
-            .select("sales_rep_id", *REP_VALUES))
-    return one_version_per_key(rows, ["sales_rep_id"], "extract holds two different rows for one rep")
+def rep_versions(sales_reps: DataFrame, upto: _dt.date | None = None) -> DataFrame:
+    """All versions from the extracts up to ``upto`` (default all); only the office is tracked.
 
+    Exact repeats count once; two different rows for one rep in an extract fail.
+    """
+    rows = one_version_per_key(
+        sales_reps.select("extract_date", "sales_rep_id", *REP_VALUES), ["extract_date", "sales_rep_id"],
+        "extract holds two different rows for one rep")
+    if upto is not None:
+        rows = rows.filter(F.col("extract_date") <= F.lit(upto))
+    return history.versions(rows, "sales_rep_id", REP_VALUES, REP_TRACKED,
+                            F.date_add("extract_date", 1).cast("timestamp_ntz"))
 
-def dim_sales_rep(spark: SparkSession, sales_reps: DataFrame, upto: _dt.date | None = None,
-                  store=None) -> DataFrame:
-    """Replay the rep extracts up to ``upto`` (default all) in date order, tracking office only.
 
-    Each extract's dimension is written as its own snapshot (to ``store`` when given), so a
-    stopped replay resumes after the last committed extract.
-    """
-    dates = [d for d in rep_extract_dates(sales_reps) if upto is None or d <= upto]
-    dim = None
-    for e in dates:
-        tag = f"extract={e.isoformat()}"
-        if store is not None and tag in store.committed_tags("dim_sales_rep"):
-            dim = spark.read.parquet(store.entry("dim_sales_rep", tag)["path"])
-            continue
-        snap = rep_snapshot(sales_reps, e)
-        if dim is None:
-            dim = scd2.initial_load(snap, "sales_rep_id", REP_VALUES, "sales_rep_sk", load_time(e))
-        else:
-            dim = scd2.merge(dim, snap, "sales_rep_id", REP_VALUES, REP_TRACKED, load_time(e),
-                             "sales_rep_sk")
-        if store is not None:
-            dim = spark.read.parquet(store.write_snapshot("dim_sales_rep", dim, tag))
-        else:
-            dim = dim.checkpoint(eager=True)
-    if dim is None:
-        return spark.createDataFrame([], "sales_rep_sk long, sales_rep_id long, name string, "
-                                         "office string, scd_start timestamp_ntz, "
-                                         "scd_end timestamp_ntz, scd_version int, scd_active boolean")
-    return dim
+def _numbered(versions: DataFrame) -> DataFrame:
+    """Keys 1..n by first appearance, so that no later extract changes one."""
+    return assign_dense_keys(versions, ["_extract", "sales_rep_id"], "sales_rep_sk")
+
+
+def dim_sales_rep(sales_reps: DataFrame, upto: _dt.date | None = None) -> DataFrame:
+    """The rep dimension after the extract ``upto`` (default the latest)."""
+    return history.current(_numbered(rep_versions(sales_reps, upto))).select(*REP_COLUMNS)
+
+
+def dim_sales_rep_by_extract(sales_reps: DataFrame) -> DataFrame:
+    """The rep dimension after each extract, told apart by ``extract_date``."""
+    rows = _numbered(rep_versions(sales_reps))
+    return history.by_extract(rows, rep_extract_dates(sales_reps)).select("extract_date", *REP_COLUMNS)
 
 
 def latest_rep_extract(sales_reps: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailstar.functions import expressions as X
-from trailstar.operators import scd2
+from trailstar.operators import history, scd2
 from trailstar.operators.dedupe import one_version_per_key
+from trailstar.operators.keys import assign_dense_keys
 
 USER_VALUES = ["first_name", "last_name", "address", "experience_level", "is_dedicator"]
 USER_TRACKED = ["address", "is_dedicator"]
@@ -165,29 +166,26 @@ def dim_user_merge(dim: DataFrame, profile: DataFrame, extract_date: _dt.date) -
                       USER_TRACKED, load_time(extract_date), "user_sk")
 
 
-def dim_user_history(spark: SparkSession, profiles_df: DataFrame, dates: list[_dt.date],
-                     store=None, upto: _dt.date | None = None) -> DataFrame:
-    """Replay the extracts in date order: initial load at the first, a merge at each later one.
+def user_versions(profiles_df: DataFrame, dates: list[_dt.date]) -> DataFrame:
+    """All versions from the profiles of the extracts ``dates``, in one pass.
 
-    Each extract's result is written as a snapshot (to ``store`` when given, else to a
-    checkpoint), which also cuts the plan's lineage between extracts.  With a store, an
-    extract whose snapshot already committed is not applied again, so a stopped replay resumes.
+    The earliest extract is a first load: everyone is Starter and no owner, from their first find on.
+    Later ones add versions where the address or the owner flag changes.
     """
-    dim = None
-    for i, e in enumerate(dates):
-        if upto is not None and e > upto:
-            break
-        tag = f"extract={e.isoformat()}"
-        if store is not None and tag in store.committed_tags("dim_user"):
-            dim = spark.read.parquet(store.entry("dim_user", tag)["path"])
-            continue
-        snap = profiles_df.filter(F.col("extract_date") == F.lit(e)).drop("extract_date")
-        dim = dim_user_initial(snap) if dim is None else dim_user_merge(dim, snap, e)
-        if store is not None:
-            dim = spark.read.parquet(store.write_snapshot("dim_user", dim, tag))
-        else:
-            dim = dim.checkpoint(eager=True)
-    return dim
+    first = F.col("extract_date") == F.lit(dates[0])
+    rows = profiles_df.filter(F.col("extract_date").isin(dates)).withColumns({
+        "experience_level": F.when(first, "Starter").otherwise(F.col("experience_level")),
+        "is_dedicator": F.when(first, "No").otherwise(F.col("is_dedicator"))})
+    loaded = F.date_add("extract_date", 1).cast("timestamp_ntz")
+    return history.versions(rows, "user_id", USER_VALUES, USER_TRACKED,
+                            F.when(first, F.col("earliest_log_date")).otherwise(loaded))
+
+
+def dim_user_history(profiles_df: DataFrame, dates: list[_dt.date]) -> DataFrame:
+    """The dimension after the extracts ``dates``, with keys 1..n by first appearance."""
+    rows = user_versions(profiles_df, dates).withColumn("_begins", F.col("_extract"))
+    keyed = assign_dense_keys(history.current(rows), ["_begins", "user_id"], "user_sk")
+    return keyed.select("user_sk", "user_id", *USER_VALUES, *scd2.SCD_COLUMNS)
 
 
 def dim_user_append_version(profiles_all_df: DataFrame, dates: list[_dt.date],
@@ -201,13 +199,13 @@ def dim_user_append_version(profiles_all_df: DataFrame, dates: list[_dt.date],
     user over at most one row per extract.
     """
     from pyspark.sql import Window
-    from trailstar.operators.keys import assign_dense_keys
 
     loads = F.to_timestamp_ntz(F.date_add("extract_date", 1).cast("string"))
     w = Window.partitionBy("user_id").orderBy("extract_date")
     first_logs = (treasure_log.groupBy(F.col("hunter_id").alias("user_id"))
                   .agg(F.min("log_time").alias("_first_log")))
-    rows = profiles_all_df.join(first_logs, "user_id", "left").filter(F.col("extract_date").isin(dates)).withColumn("_t", loads)
+    rows = (profiles_all_df.filter(F.col("extract_date").isin(dates))
+            .join(first_logs, "user_id", "left").withColumn("_t", loads))
     rows = (rows.withColumn("scd_version", F.row_number().over(w).cast("int"))
             .withColumn("_next", F.lead("_t").over(w)))
     rows = rows.select(

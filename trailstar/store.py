@@ -64,11 +64,13 @@ class TableStore:
         return None
 
     # snapshots -----------------------------------------------------------------------------
-    def write_snapshot(self, table_name: str, df: DataFrame, tag: str = "") -> str:
+    def write_snapshot(self, table_name: str, df: DataFrame, tag: str = "",
+                       partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and make it current; returns its path."""
         path = f"{self.root}/{table_name}/v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+        # An empty table with partitions has no file to take the schema from.
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         self._commit(table_name, "snapshot", path, tag, rows)
         return path
 

@@ -41,14 +41,10 @@ def replace_table(spark: SparkSession, source: str, name: str, rows: DataFrame)
 
 def input_state(spark: SparkSession, source: str, tables: list[str]) -> str:
     """A name for the current files of ``tables``; it changes when files are added or rewritten."""
-    files = None
-    for table in tables:
-        m = F.col("_metadata")
-        found = spark.read.parquet(table_path(source, table)).select(
-            F.xxhash64(m["file_path"], m["file_size"], m["file_modification_time"]).alias("f"))
-        files = found if files is None else files.union(found)
-    # One row per file is left after the first aggregate.
-    total = files.distinct().agg(F.sum(F.col("f").cast("decimal(38,0)")), F.count("*")).first()
+    # Without the column "content" this source lists files and reads none.
+    files = spark.read.format("binaryFile").load([table_path(source, t) for t in tables]).select(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("f"))
+    total = files.agg(F.sum("f"), F.count("*")).first()
     return hashlib.sha256(f"{total[0]}/{total[1]}".encode()).hexdigest()[:12]
 
 
