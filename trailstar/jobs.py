@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailstar.plans import insights, reports
 from trailstar.plans.geocaching import GeocachingLoad, geocaching_star, two_nights
-from trailstar.sources.tables import RawTables
+from trailstar.sources.tables import RawTables, source_query
 from trailstar.warehouse import (close_run, input_state, open_run, replace_table, warehouse,
                                  warehouse_path)
 
@@ -300,6 +300,23 @@ def import_geography_xml(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read("xml_cities")
 
 
+def merge_city_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The operational cities with the XML import merged in; bad city elements are set aside."""
+    from trailstar.plans import geography
+    raw, store = RawTables(spark, sf_dir), warehouse(spark, sf_dir, "tables")
+    tables = geography.import_geography(raw.geo_xml_files)
+    merged = geography.merge_cities(raw.cities, tables["cities"])
+    store.write_snapshot("cities_set_aside", tables["quarantine"].unionByName(merged["set_aside"]))
+    return replace_table(spark, sf_dir, "cities_merged", merged["cities"])
+
+
+def append_countries(spark: SparkSession, sf_dir: str, literals: list[tuple]) -> DataFrame:
+    """The stored countries with (code, code3, name) rows added whose code is new."""
+    from trailstar.plans.lookups import append_to_stored
+    return append_to_stored(warehouse(spark, sf_dir, "tables"), "country_rows",
+                            RawTables(spark, sf_dir).countries, literals, "code")
+
+
 def reconcile_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import geography
     return geography.reconcile(RawTables(spark, sf_dir).countries, xml_countries(spark, sf_dir),
@@ -438,9 +455,34 @@ def treasure_type_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fact_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The audit of the load that wrote the current fact; audits of earlier loads stay stored."""
+    star = _star(spark, sf_dir)
+    store = warehouse(spark, sf_dir, "tables")
+    store.append("fact_audit", insights.fact_reconciliation(
+        RawTables(spark, sf_dir).treasure_log, star.fact, star.rejects)
+        .withColumn("run_id", F.lit(star.run_id)), star.run_id)
+    return store.read_appended("fact_audit").filter(F.col("run_id") == star.run_id).drop("run_id")
+
+
+def publish_finds_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The flat table for dashboards, in files that each hold few dates and countries."""
+    raw = RawTables(spark, sf_dir)
+    rows = insights.finds_extract(_star(spark, sf_dir), raw.treasures, raw.cities, raw.countries)
+    order = ["find_date", "treasure_country", "log_id"]
+    return replace_table(spark, sf_dir, "finds_extract",
+                         rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def hunter_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return insights.hunter_retention(RawTables(spark, sf_dir).treasure_log)
+
+
+def owner_report(spark: SparkSession, sf_dir: str, since: dt.datetime = dt.datetime(1970, 1, 1)) -> DataFrame:
+    """What the treasures of each owner attract, counting finds from ``since`` on."""
     star = _star(spark, sf_dir)
-    return replace_table(spark, sf_dir, "fact_audit", insights.fact_reconciliation(
-        RawTables(spark, sf_dir).treasure_log, star.fact, star.rejects))
+    views = {"raw_treasures": RawTables(spark, sf_dir).treasures, "warehouse_fact": star.fact,
+             "warehouse_resolved": star.resolved, "warehouse_dim_user": star.dim_user}
+    return source_query(spark, insights.OWNER_REPORT, views, {"since": since})
 
 
 def hunter_level_history(spark: SparkSession, sf_dir: str) -> DataFrame:

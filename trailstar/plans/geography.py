@@ -20,9 +20,33 @@ def import_geography(files: DataFrame) -> dict[str, DataFrame]:
             "quarantine": quarantine}
 
 
-def write_geography(tables: dict[str, DataFrame], root: str) -> None:
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+CITY_VALUES = ["city_name", "latitude", "longitude", "postal_code", "country_code"]
+
+
+def merge_cities(stored: DataFrame, imported: DataFrame) -> dict[str, DataFrame]:
+    """Correct and extend ``stored`` cities with ``imported`` ones (which also have file_name).
+
+    An imported value replaces the stored one unless it is NULL.  Cities of which the import holds
+    two different rows are contradictory: their rows are set aside and change nothing.  Returns the
+    merged table ``cities``, with ``change_kind`` (new, updated, unchanged or not_imported), and
+    ``set_aside`` with file name and reason.  Merging the same import again changes nothing.
+    """
+    row = F.struct(*CITY_VALUES)
+    per_city = imported.groupBy("city_id").agg(F.min(row).alias("_new"), F.max(row).alias("_other"))
+    clear = per_city.filter(F.col("_new") == F.col("_other")).select("city_id", "_new")
+    contradictory = per_city.filter(F.col("_new") != F.col("_other")).select("city_id")
+    both = (stored.select("city_id", row.alias("_old"), F.lit(True).alias("_stored"))
+            .join(clear, "city_id", "full"))
+    merged = {c: F.coalesce(F.col(f"_new.{c}"), F.col(f"_old.{c}")) for c in CITY_VALUES}
+    changed = ~F.struct(*[v.alias(c) for c, v in merged.items()]).eqNullSafe(F.col("_old"))
+    kind = (F.when(F.col("_stored").isNull(), "new").when(F.col("_new").isNull(), "not_imported")
+            .when(changed, "updated").otherwise("unchanged"))
+    return {
+        "cities": both.select("city_id", *[v.alias(c) for c, v in merged.items()],
+                              kind.alias("change_kind")),
+        "set_aside": imported.join(contradictory, "city_id").select(
+            "file_name", F.base64("city_id").alias("city_id_text"), "city_name", "country_code",
+            F.lit("contradictory_rows").alias("reason"))}
 
 
 def _prepare(df: DataFrame, cols: list[str], collation: str | None) -> DataFrame:

@@ -134,3 +134,62 @@ def weather_coverage(windows: DataFrame, responses: DataFrame) -> DataFrame:
                     "expected_hours", count("_parsed").alias("parsed_hours"),
                     count("_requests").alias("requests"),
                     count("_failed_requests").alias("failed_requests")))
+
+
+def finds_extract(star, treasures: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """One flat row per fact with its calendar, type, hunter, rain and place fields."""
+    places = (treasures.select(F.col("id").alias("treasure_id"), F.col("city_city_id").alias("city_id"))
+              .join(cities.select("city_id", F.col("city_name").alias("treasure_city"), "country_code"),
+                    "city_id", "left")
+              .join(countries.select(F.col("code").alias("country_code"),
+                                     F.col("name").alias("treasure_country")), "country_code", "left"))
+    days = star.dim_day.select(F.col("day_sk").alias("dim_day_sk"), F.col("date").alias("find_date"),
+                               "weekday", "month_name", "season")
+    types = star.dim_treasure_type.withColumnRenamed("treasure_type_sk", "dim_treasure_type_sk")
+    hunters = star.dim_user.select(F.col("user_sk").alias("dim_user_sk"), "experience_level",
+                                   "is_dedicator", "address")
+    return (star.fact.join(star.resolved.select("log_id", "treasure_id"), "log_id")
+            .join(F.broadcast(days), "dim_day_sk").join(F.broadcast(types), "dim_treasure_type_sk")
+            .join(F.broadcast(star.dim_rain), "rain_id").join(hunters, "dim_user_sk")
+            .join(places, "treasure_id", "left")
+            .select("log_id", "hunter_id", "find_date", "weekday", "month_name", "season", "difficulty",
+                    "terrain", "size", "visibility", "experience_level", "is_dedicator", "address",
+                    "rain_category", "treasure_city", "treasure_country", "duration"))
+
+
+def hunter_retention(treasure_log: DataFrame) -> DataFrame:
+    """Per month of the first find, how many hunters still find treasures in each later month."""
+    month = F.trunc("log_time", "month")
+    active = (treasure_log.filter("log_type = 2 and log_time is not null")
+              .select("hunter_id", month.alias("month")).distinct())
+    first = active.groupBy("hunter_id").agg(F.min("month").alias("first_month"))
+    since = F.months_between("month", "first_month").cast("int")
+    found = (active.join(first, "hunter_id").groupBy("first_month", since.alias("months_since"))
+             .agg(F.count("*").alias("active")))
+    # In their first month all hunters are active.
+    size = found.filter("months_since = 0").select("first_month", F.col("active").alias("hunters"))
+    return found.join(size, "first_month").select(
+        "first_month", "months_since", "hunters", "active",
+        (F.col("active") / F.col("hunters")).alias("share"))
+
+
+#: Statement over raw tables (treasures) and tables of the warehouse (fact, resolved, dim_user).
+OWNER_REPORT = """
+with finds as (
+  select t.owner_id, f.hunter_id, f.duration, r.log_time
+  from warehouse_fact f join warehouse_resolved r on f.log_id = r.log_id
+  join raw_treasures t on t.id = r.treasure_id
+  where t.owner_id is not null and r.log_time >= :since
+), attracted as (
+  select owner_id, count(*) finds, count(distinct hunter_id) finders,
+         count_if(hunter_id = owner_id) own_finds, sum(duration) div count(duration) average_duration,
+         max(log_time) last_find
+  from finds group by owner_id
+), owned as (
+  select owner_id, count(*) treasures from raw_treasures where owner_id is not null group by owner_id
+)
+select o.owner_id, u.experience_level, u.address, o.treasures, coalesce(a.finds, 0) finds,
+       coalesce(a.finders, 0) finders, coalesce(a.own_finds, 0) own_finds, a.average_duration, a.last_find
+from owned o left join attracted a on o.owner_id = a.owner_id
+left join warehouse_dim_user u on u.user_id = o.owner_id and u.scd_active
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailstar.store import TableStore
+
 
 def append_literal_rows(table: DataFrame, literals: list[tuple], key: str) -> dict[str, DataFrame]:
     """``table`` plus each literal whose key is new and not repeated earlier in the list.
@@ -26,3 +30,18 @@ def append_literal_rows(table: DataFrame, literals: list[tuple], key: str) -> di
     added = judged.filter(F.col("reason").isNull()).select(*cols)
     rejected = judged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
     return {"table": table.select(*cols).unionByName(added), "added": added, "rejected": rejected}
+
+
+def append_to_stored(store: TableStore, name: str, source: DataFrame, literals: list[tuple],
+                     key: str) -> DataFrame:
+    """Append literals to the stored table ``name``, which also takes over new keys of ``source``.
+
+    Rows appended earlier stay.  Rejected literals are appended to ``<name>_rejected``.
+    """
+    stored = store.read_appended(name)
+    new = source if stored is None else source.join(stored.select(key), key, "left_anti")
+    store.append(name, new.select(*source.columns), uuid.uuid4().hex)
+    parts = append_literal_rows(store.read_appended(name), literals, key)
+    store.append(f"{name}_rejected", parts["rejected"], uuid.uuid4().hex)
+    store.append(name, parts["added"], uuid.uuid4().hex)
+    return store.read_appended(name)

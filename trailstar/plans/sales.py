@@ -73,7 +73,7 @@ def resolve_orders(orders: DataFrame, dim_date: DataFrame, dim_rep: DataFrame) -
     days = F.broadcast(dim_date.select(F.col("date").alias("order_date"), "date_sk"))
     reps = dim_rep.filter("scd_active").select("sales_rep_id", "sales_rep_sk")
     return (orders.join(days, "order_date", "left").join(reps, "sales_rep_id", "left")
-            .select("order_id", "order_date", "sales_rep_id", "amount",
+            .select("order_id", "order_date", "sales_rep_id", "amount", "customer_name",
                     F.col("date_sk").alias("dim_date_sk"),
                     F.col("sales_rep_sk").alias("dim_salesrep_sk")))
 

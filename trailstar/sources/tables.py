@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,15 +71,23 @@ class RawTables:
         return getattr(self, name)
 
 
-def source_query(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> DataFrame:
+def source_query(spark: SparkSession, sql: str, views: dict[str, DataFrame],
+                 parameters: dict | None = None) -> DataFrame:
     """Use a SQL statement over named DataFrames as a relation.
 
-    Each DataFrame is registered as a temporary view under its name, so one statement can
-    span tables from different sources (operational store and warehouse).
+    One statement can span tables from different sources, such as raw tables and the warehouse.
+    ``parameters`` are values for markers like ``:since``; they are never read as SQL.
     """
-    for view, df in views.items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(sql)
+    names = {name: f"{name}_{uuid.uuid4().hex[:8]}" for name in views}
+    for name, df in views.items():
+        df.createOrReplaceTempView(names[name])
+    try:
+        # The views get names of their own, so that other statements of the session keep theirs.
+        own = re.sub(r"\b(%s)\b" % "|".join(map(re.escape, names)), lambda m: names[m[1]], sql)
+        return spark.sql(own, args=parameters or {})
+    finally:
+        for view in names.values():
+            spark.catalog.dropTempView(view)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str],

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailstar.functions import expressions as X
+from trailstar.operators.dedupe import first_per_key
 from trailstar.plans import facts, sales, users, weather
 from trailstar.store import TableStore
 from trailstar.streaming.runner import run_until_caught_up
@@ -124,25 +125,32 @@ def stream_weather_history(responses: DataFrame, store: TableStore, checkpoint:
 
 def stream_sales_fact_append(orders: DataFrame, dim_date: DataFrame, dim_rep: DataFrame,
                              store: TableStore, checkpoint: str) -> DataFrame:
-    """Insert-only sales fact: an order id is loaded by the first batch that can load it and
-    never updated afterwards."""
+    """Insert-only sales fact whose result does not depend on how orders fall into batches.
+
+    Of all deliveries of an order the smallest (order_date, amount, customer_name) counts.  A batch adds
+    its smallest row of each order unless a row at most as small is stored.  Stored rows never
+    change; the result shows the smallest of each order, if its lookups succeed.
+    """
+    order = ["order_date", "amount", "customer_name"]
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if tag in store.committed_tags("sales_stream"):
             return
-        candidates = sales.candidate_orders(batch, None)
-        resolved = sales.resolve_orders(candidates, dim_date, dim_rep).checkpoint(eager=True)
-        loadable = sales.sales_facts(resolved)
-        new = sales.new_facts(loadable, _seen(store, "sales_stream", loadable, "sales_id"))
-        store.append("sales_stream_rejects", sales.sales_rejects(resolved), tag)
-        store.append("sales_stream", new, tag)  # last: it marks the batch as done
+        rows = sales.resolve_orders(sales.candidate_orders(batch, None), dim_date, dim_rep)
+        stored = _seen(store, "sales_stream", rows, "order_id")
+        if stored is not None:
+            both = rows.withColumn("_new", F.lit(1)).unionByName(stored.withColumn("_new", F.lit(0)))
+            rows = first_per_key(both, ["order_id"], [*order, "_new"]).filter("_new = 1").drop("_new")
+        store.append("sales_stream", rows, tag)
 
     run_until_caught_up(orders, batch_fn, checkpoint)
-    out = store.read_appended("sales_stream")
-    return out if out is not None else orders.sparkSession.createDataFrame(
-        [], "sales_id long, dim_date_sk int, dim_salesrep_sk long, revenue_mv decimal(18,2), "
-            "count_mv int")
+    stored = store.read_appended("sales_stream")
+    if stored is None:
+        return orders.sparkSession.createDataFrame(
+            [], "sales_id long, dim_date_sk int, dim_salesrep_sk long, revenue_mv decimal(18,2), "
+                "count_mv int")
+    return sales.sales_facts(first_per_key(stored, ["order_id"], order))
 
 
 def stream_user_dimension(spark: SparkSession, hunters: DataFrame, raw, store: TableStore,
