@@ -120,3 +120,51 @@ def test_audits_of_earlier_loads_stay(spark, sf001):
     row = jobs.fact_reconciliation(spark, sf001)
     assert row.count() == 1 and row.first().balanced
     assert jobs.warehouse(spark, sf001, "tables").read_appended("fact_audit").count() >= 2
+
+
+def test_checks_are_counted_while_writing(spark, sf001):
+    rows = jobs.validate_treasure_log(spark, sf001)
+    counts = dict(jobs.warehouse(spark, sf001, "tables").read("log_checks").collect())
+    found = dict(rows.filter("problem is not null").groupBy("problem").count().collect())
+    assert counts.pop("rows") == rows.count() and {k: v for k, v in counts.items() if v} == found
+
+
+def test_monthly_admission(spark, sf001):
+    months = jobs.admit_monthly_logs(spark, sf001, limit=0.02).collect()
+    judged = jobs.validate_treasure_log(spark, sf001)
+    assert sum(m.bad_logs for m in months) == judged.filter("problem is not null").count()
+    assert sum(m.logs + m.repeats for m in months) == spark.read.parquet(f"{sf001}/treasure_log.parquet").count()
+    assert {m.admitted for m in months} == {True, False}
+    assert all(m.admitted == (m.bad_logs / m.logs <= 0.02) for m in months)
+    stored = jobs.warehouse(spark, sf001, "tables").read("logs_by_month").groupBy("month", "part").count()
+    assert {(r["month"], r.part, r["count"]) for r in stored.collect()} == {
+        (m.month, "admitted" if m.admitted else "refused", m.logs - m.bad_logs * m.admitted) for m in months}
+
+
+def test_weather_is_requested_until_it_landed(spark, tmp_path):
+    from trailstar.plans.weather import missing_windows
+    from trailstar.sources.weather_fetch import land_missing
+    day = dt.date
+    windows = spark.createDataFrame(
+        [("A ", 1.0, 2.0, day(2021, m, 1), day(2021, m, 28)) for m in range(1, 6)]
+        + [("B", None, 2.0, day(2021, 1, 1), day(2021, 1, 31))],
+        "city_name string, latitude double, longitude double, start_date date, end_date date")
+    body = '{"hourly": {"time": ["2021-02-01T00:00"], "temperature_2m": [1.0], "precipitation": [2.0], ' \
+           '"weathercode": [3]}}'
+    responses = spark.createDataFrame(
+        [(1, " A", 1.0, 2.0, day(2021, 1, 1), day(2021, 1, 28), 503, None),
+         (2, "A", 1.0, 2.0, day(2021, 1, 1), day(2021, 1, 28), 200, body),  # a retry that succeeded
+         (3, "A", 1.0, 2.0, day(2021, 2, 1), day(2021, 2, 27), 200, body),  # too short
+         (4, "a", 1.0, 2.0, day(2021, 3, 1), day(2021, 3, 28), 200, body),  # another city
+         (5, "A", 1.0, 2.0, day(2021, 4, 1), day(2021, 4, 28), 200, "{}"),
+         (5, "A", 1.0, 2.0, day(2021, 4, 1), day(2021, 4, 28), 200, "{}")],
+        "request_id long, city_name string, latitude double, longitude double, start_date date, "
+        "end_date date, status int, body string")
+    missing = missing_windows(windows, responses)
+    assert {(r.start_date.month, r.earlier_requests) for r in missing.collect()} == {
+        (2, 1), (3, 0), (4, 1), (5, 0)}
+    fetch = lambda lat, lon, start, end: (200, "{}")
+    path = str(tmp_path / "landed")
+    assert land_missing(missing, fetch, path, 1000, at_once=3) == 4
+    assert land_missing(missing, fetch, path, 1000) == 0
+    assert spark.read.parquet(path).select("start_date").distinct().count() == 4

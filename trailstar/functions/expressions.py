@@ -136,11 +136,3 @@ def differs(left: list, right: list) -> Column:
     for a, b in zip(left, right):
         out = out | ~col(a).eqNullSafe(col(b))
     return out
-
-
-def any_differs(a_prefix: str, b_prefix: str, columns: list[str]) -> Column:
-    return differs([f"{a_prefix}.{c}" for c in columns], [f"{b_prefix}.{c}" for c in columns])
-
-
-def lower_hex(c) -> Column:
-    return F.lower(F.hex(col(c)))

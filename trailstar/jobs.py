@@ -239,16 +239,41 @@ def check_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_treasure_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct log with its first problem, stored once in two parts: valid and quarantined.
+
+    How many logs each check finds is counted while they are written, and stored as ``log_checks``.
+    """
     from trailstar.plans import quality
     raw = RawTables(spark, sf_dir)
     store = warehouse(spark, sf_dir, "tables")
-    store.write_snapshot("log_judged",
-                         quality.validate_logs(raw.treasure_log, raw.hunters, raw.treasures))
-    judged = store.read("log_judged")
-    store.write_snapshot("treasure_log_valid", judged.filter("problem is null").drop("problem"))
-    store.write_snapshot("treasure_log_quarantine", judged.filter("problem is not null"))
-    return store.read("treasure_log_valid").withColumn("problem", F.lit(None).cast("string")) \
-        .unionByName(store.read("treasure_log_quarantine"))
+    problem = F.col("problem")
+    rows = quality.validate_logs(raw.treasure_log, raw.hunters, raw.treasures).withColumn(
+        "part", F.when(problem.isNull(), "valid").otherwise("quarantined"))
+    counts = quality.write_measured(store, "treasure_log_judged", rows, {
+        c: F.coalesce(problem == c, F.lit(False)) for c in quality.LOG_CHECKS}, partition_by=["part"])
+    store.write_snapshot("log_checks", spark.createDataFrame(list(counts.items()), "check string, logs long"))
+    return store.read("treasure_log_judged", rows.schema).drop("part")
+
+
+def admit_monthly_logs(spark: SparkSession, sf_dir: str, limit: float = 0.025) -> DataFrame:
+    """Counts of every month of logs; the valid logs of admitted months are stored by month.
+
+    A month with a larger share of bad logs than ``limit`` is held back whole, as ``refused``.
+    """
+    from trailstar.plans import quality
+    raw = RawTables(spark, sf_dir)
+    store = warehouse(spark, sf_dir, "tables")
+    month = F.trunc("log_time", "month").alias("month")
+    store.write_snapshot("log_deliveries", quality.judge_logs(raw.treasure_log, raw.hunters, raw.treasures))
+    judged = store.read("log_deliveries")
+    store.write_snapshot("log_months", quality.judge_months(judged, limit))
+    months = store.read("log_months")
+    placed = judged.select("*", month).join(F.broadcast(months.select("month", "admitted")), "month")
+    kept = placed.filter(~F.col("admitted") | quality.first_problem().isNull())
+    store.write_snapshot("logs_by_month", kept.withColumn(
+        "part", F.when(F.col("admitted"), "admitted").otherwise("refused")).drop("admitted")
+        .repartition("part", "month"), partition_by=["part", "month"])
+    return months
 
 
 # weather ------------------------------------------------------------------------------------
@@ -265,6 +290,23 @@ def weather_month_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return weather.month_windows(weather.top_cities(raw.treasure_log, raw.treasures, raw.cities))
 
 
+def resume_weather_fetch(spark: SparkSession, sf_dir: str, fetch, per_second: float = 10.0) -> DataFrame:
+    """Request the city months that no landed response covers; returns these requests.
+
+    ``fetch`` is called at most ``per_second`` times a second.  Responses are landed beside the earlier
+    ones, request by request, so a run that stopped requests only what has not landed.
+    """
+    from trailstar.plans import weather
+    from trailstar.sources import weather_fetch
+    responses = RawTables(spark, sf_dir).weather_responses
+    missing = weather.missing_windows(weather_month_windows(spark, sf_dir), responses)
+    requests = replace_table(spark, sf_dir, "weather_requests", missing)
+    state = input_state(spark, sf_dir, ["weather_responses"])
+    weather_fetch.land_missing(requests, fetch, warehouse_path(spark, sf_dir, f"landed-weather/{state}"),
+                               per_second)
+    return requests
+
+
 def weather_gap_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     from trailstar.plans import weather
     return weather.weather_gap_fill(RawTables(spark, sf_dir).weather_responses)

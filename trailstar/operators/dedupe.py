@@ -7,11 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key; use where rows with equal keys are copies."""
-    return df.dropDuplicates(keys)
-
-
 def _nulls_last_key(cols: list[str]) -> list[Column]:
     out = []
     for c in cols:

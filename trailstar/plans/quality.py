@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,21 +49,49 @@ def check_constraints(spark: SparkSession, raw) -> DataFrame:
     return out
 
 
-def validate_logs(treasure_log: DataFrame, hunters: DataFrame, treasures: DataFrame) -> DataFrame:
-    """Each distinct log with ``problem``: NULL when valid, else the first failed check."""
-    logs = treasure_log.dropDuplicates(["id"])
+LOG_CHECKS = ["unknown_hunter", "unknown_treasure", "missing_session_start", "negative_duration"]
+
+
+def judge_logs(treasure_log: DataFrame, hunters: DataFrame, treasures: DataFrame) -> DataFrame:
+    """Each distinct log with its number of ``deliveries`` and one flag for each of LOG_CHECKS."""
+    other = [c for c in treasure_log.columns if c != "id"]
+    logs = (treasure_log.groupBy("id")
+            .agg(F.any_value(F.struct(*other)).alias("_log"), F.count("*").alias("deliveries"))
+            .select("id", *[F.col(f"_log.{c}").alias(c) for c in other], "deliveries"))
     known_h = hunters.select(F.col("id").alias("hunter_id")).distinct().withColumn("_h", F.lit(True))
     known_t = treasures.select(F.col("id").alias("treasure_id")).withColumn("_t", F.lit(True))
-    j = logs.join(known_h, "hunter_id", "left").join(known_t, "treasure_id", "left")
-    problem = (F.when(F.col("_h").isNull(), "unknown_hunter")
-               .when(F.col("_t").isNull(), "unknown_treasure")
-               .when(F.col("session_start").isNull(), "missing_session_start")
-               .when(F.col("session_start") > F.col("log_time"), "negative_duration"))
-    return j.select(*treasure_log.columns, problem.alias("problem"))
-
-
-def write_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Valid rows to the clean table, the rest with their reason to the quarantine table."""
-    staged = validated.checkpoint(eager=True)
-    staged.filter(F.col("problem").isNull()).drop("problem").write.mode("overwrite").parquet(clean_path)
-    staged.filter(F.col("problem").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    joined = logs.join(known_h, "hunter_id", "left").join(known_t, "treasure_id", "left")
+    failed = [F.col("_h").isNull(), F.col("_t").isNull(), F.col("session_start").isNull(),
+              F.coalesce(F.col("session_start") > F.col("log_time"), F.lit(False))]
+    return joined.select(*treasure_log.columns, "deliveries",
+                         *[f.alias(c) for f, c in zip(failed, LOG_CHECKS)])
+
+
+def first_problem() -> F.Column:
+    """The first check that a judged log fails, or NULL."""
+    return F.coalesce(*[F.when(F.col(c), c) for c in LOG_CHECKS])
+
+
+def validate_logs(treasure_log: DataFrame, hunters: DataFrame, treasures: DataFrame) -> DataFrame:
+    """Each distinct log with ``problem``: NULL when valid, else the first failed check."""
+    return judge_logs(treasure_log, hunters, treasures).select(
+        *treasure_log.columns, first_problem().alias("problem"))
+
+
+def write_measured(store, table_name: str, rows: DataFrame, broken: dict[str, F.Column], tag: str = "",
+                   partition_by: list[str] | None = None) -> dict[str, int]:
+    """Write ``rows`` and count, in the same pass, how many break each rule of ``broken``."""
+    seen = Observation()
+    counts = [F.count_if(rule).alias(name) for name, rule in broken.items()]
+    store.write_snapshot(table_name, rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), tag,
+                         partition_by)
+    return seen.get
+
+
+def judge_months(judged: DataFrame, limit: float) -> DataFrame:
+    """Counts of each month of ``log_time``, and whether its share of bad logs is at most ``limit``."""
+    bad = F.count_if(first_problem().isNotNull())
+    return (judged.groupBy(F.trunc("log_time", "month").alias("month"))
+            .agg(F.count("*").alias("logs"), F.sum(F.col("deliveries") - 1).alias("repeats"),
+                 *[F.count_if(F.col(c)).alias(c) for c in LOG_CHECKS], bad.alias("bad_logs"))
+            .withColumn("admitted", F.col("bad_logs") <= F.lit(limit) * F.col("logs")))

@@ -45,63 +45,50 @@ def month_windows(cities_df: DataFrame, start_year: int = 2020,
     return w.withColumn("end_date", F.least(F.last_day("start_date"), F.lit(yesterday)))
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    body = F.from_json(F.col("body"), WEATHER_BODY_SCHEMA)
-    return responses.dropDuplicates(["request_id"]).withColumn("_b", body)
+def _hour_time(text) -> F.Column:
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm")).cast("timestamp_ntz")
 
 
-def _ok(parsed: DataFrame) -> F.Column:
-    """Status 200 with all four hourly arrays, at least one hour, and only readable times."""
-    h = "_b.hourly"
-    arrays = [F.coalesce(F.size(f"{h}.{c}"), F.lit(0))
-              for c in ("time", "temperature_2m", "precipitation", "weathercode")]
-    readable = F.forall(f"{h}.time", lambda t: _hour_time(t).isNotNull())
-    return F.coalesce((F.col("status") == 200) & (F.least(*arrays) > 0) & readable, F.lit(False))
+def _hour(date, code, kind) -> F.Column:
+    return F.struct(date.alias("date"), code.cast("int").alias("weather_code"), kind.alias("weather_type"))
 
 
-def _hour_time(text) -> F.Column:
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm")).cast("timestamp_ntz")
+def _unknown_hours() -> F.Column:
+    """24 UNKNOWN hours on the first day of the request's month."""
+    first = F.trunc("start_date", "month").cast("timestamp_ntz")
+    return F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: _hour(
+        first + F.make_dt_interval(hours=h), F.lit(None), F.lit("UNKNOWN")))
+
+
+def _known_hours(hourly: F.Column) -> F.Column:
+    """The four hourly arrays paired by position up to the shortest, or NULL if the body is no weather.
+
+    It must have at least one hour and only readable times.
+    """
+    names = ("time", "temperature_2m", "precipitation", "weathercode")
+    shortest = F.least(*[F.coalesce(F.size(hourly[c]), F.lit(0)) for c in names])
+    fine = (shortest > 0) & F.forall(hourly["time"], lambda t: _hour_time(t).isNotNull())
+    return F.when(fine, F.transform(F.sequence(F.lit(1), shortest), lambda i: _hour(
+        _hour_time(F.element_at(hourly["time"], i)), F.element_at(hourly["weathercode"], i),
+        X.rain_class(F.element_at(hourly["precipitation"], i)))))
+
 
+def _known_or_null() -> F.Column:
+    # The parsed body is bound to a name, so that it is parsed once however often it is used.
+    bodies = F.array(F.from_json("body", WEATHER_BODY_SCHEMA)["hourly"])
+    return F.when(F.col("status") == 200, F.get(F.transform(bodies, _known_hours), F.lit(0)))
 
-def hourly_rows(parsed: DataFrame) -> DataFrame:
-    """Rows of successful responses: the four hourly arrays paired by position, stopping at
-    the shortest (``arrays_zip`` alone would pad the shorter ones with NULL)."""
-    h = "_b.hourly"
-    shortest = F.least(F.size(f"{h}.time"), F.size(f"{h}.temperature_2m"),
-                       F.size(f"{h}.precipitation"), F.size(f"{h}.weathercode"))
-    zipped = F.arrays_zip(F.col(f"{h}.time").alias("t"), F.col(f"{h}.temperature_2m").alias("temp"),
-                          F.col(f"{h}.precipitation").alias("p"), F.col(f"{h}.weathercode").alias("code"))
-    rows = (parsed.filter(_ok(parsed))
-            .select("request_id", "city_name",
-                    F.explode(F.slice(zipped, 1, F.greatest(shortest, F.lit(0)))).alias("_e")))
-    date = _hour_time(F.col("_e.t"))
-    return rows.select(
-        "request_id", date.alias("date"),
-        F.dayofmonth(date).alias("day"), F.hour(date).alias("hour"),
-        F.col("city_name").alias("city"),
-        F.col("_e.code").alias("weather_code"),
-        X.rain_class("_e.p").alias("weather_type"),
-    )
-
-
-def placeholder_rows(failed: DataFrame) -> DataFrame:
-    """24 UNKNOWN rows, hours 0-23 of day 1 of the request's month, for each failed request."""
-    first = F.trunc("start_date", "month")
-    rows = failed.select("request_id", "city_name", first.alias("_d"),
-                         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    date = F.make_timestamp_ntz(F.year("_d"), F.month("_d"), F.dayofmonth("_d"), F.col("hour"),
-                                F.lit(0), F.lit(0))
-    return rows.select(
-        "request_id", date.alias("date"), F.lit(1).alias("day"), "hour",
-        F.col("city_name").alias("city"),
-        F.lit(None).cast("int").alias("weather_code"),
-        F.lit("UNKNOWN").alias("weather_type"),
-    )
+
+def _as_rows(responses: DataFrame, hours: F.Column) -> DataFrame:
+    rows = responses.select("request_id", F.col("city_name").alias("city"), F.explode(hours).alias("_h"))
+    return rows.select("request_id", "_h.date", F.dayofmonth("_h.date").alias("day"),
+                       F.hour("_h.date").alias("hour"), "city", "_h.weather_code", "_h.weather_type")
 
 
 def weather_gap_fill(responses: DataFrame) -> DataFrame:
     """Placeholders for every distinct request whose status is not 200."""
-    return placeholder_rows(responses.dropDuplicates(["request_id"]).filter(F.col("status") != 200))
+    failed = responses.dropDuplicates(["request_id"]).filter(F.col("status") != 200)
+    return _as_rows(failed, _unknown_hours())
 
 
 def weather_history(responses: DataFrame) -> DataFrame:
@@ -110,10 +97,26 @@ def weather_history(responses: DataFrame) -> DataFrame:
     A response counts as failed when its status is not 200 or its body does not parse into
     the declared hourly arrays.  Each request id counts once.
     """
-    parsed = _parsed(responses)
-    good = hourly_rows(parsed)
-    bad = placeholder_rows(parsed.filter(~_ok(parsed)))
-    return good.unionByName(bad).select(*WEATHER_COLUMNS)
+    return _as_rows(responses.dropDuplicates(["request_id"]),
+                    F.coalesce(_known_or_null(), _unknown_hours()))
+
+
+def missing_windows(windows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Windows that no usable response covers, with the number of ``earlier_requests`` for each.
+
+    A usable response has weather and reaches the window's end.  Windows without coordinates cannot
+    be requested and are left out.
+    """
+    landed = responses.dropDuplicates(["request_id"]).select(
+        F.trim("city_name").alias("_city"), "latitude", "longitude", "start_date",
+        F.col("end_date").alias("_end"), "request_id", _known_or_null().isNotNull().alias("_usable"))
+    asked = windows.filter("latitude is not null and longitude is not null")
+    joined = asked.withColumn("_city", F.trim("city_name")).join(
+        landed, ["_city", "latitude", "longitude", "start_date"], "left")
+    covers = F.coalesce(F.col("_usable") & (F.col("_end") >= F.col("end_date")), F.lit(False))
+    return (joined.groupBy(*windows.columns)
+            .agg(F.count("request_id").alias("earlier_requests"), F.max(covers).alias("_covered"))
+            .filter(~F.col("_covered")).drop("_covered"))
 
 
 def rain_by_city_hour(weather: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ landed responses, so a retried task only repeats requests and never corrupts par
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -30,13 +31,19 @@ def request_table(windows: DataFrame) -> DataFrame:
     return keyed.select("request_id", "city_name", "latitude", "longitude", "start_date", "end_date")
 
 
-def fetch_responses(requests: DataFrame, fetch: Fetch, concurrency: int = 4) -> DataFrame:
-    """Call ``fetch`` once per request row; at most ``concurrency`` tasks run requests at once."""
+def fetch_responses(requests: DataFrame, fetch: Fetch, concurrency: int = 4,
+                    per_second: float | None = None) -> DataFrame:
+    """Call ``fetch`` once per request row; at most ``concurrency`` tasks run requests at once.
+
+    With ``per_second``, each task keeps to its share of that many calls a second.
+    """
+    pause = concurrency / per_second if per_second else 0.0
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             statuses, bodies, times = [], [], []
             for row in batch.itertuples(index=False):
+                time.sleep(pause)
                 try:
                     status, body = fetch(row.latitude, row.longitude, row.start_date, row.end_date)
                 except Exception as err:  # a failed call is landed as a failed response
@@ -59,6 +66,27 @@ def land_responses(responses: DataFrame, path: str) -> DataFrame:
     return responses.sparkSession.read.parquet(path)
 
 
+def land_missing(windows: DataFrame, fetch: Fetch, path: str, per_second: float,
+                 concurrency: int = 4, at_once: int = 500) -> int:
+    """Request all ``windows`` that have no response in ``path`` yet and land the responses there.
+
+    Responses are landed after every ``at_once`` requests, so a stop loses no more than these.
+    Returns the number of requests made.
+    """
+    spark, made = windows.sparkSession, 0
+    requests = request_table(windows).checkpoint(eager=True)
+    requests.sparkSession.createDataFrame([], RESPONSE_SCHEMA).write.mode("append").parquet(path)
+    while True:
+        landed = spark.read.schema(RESPONSE_SCHEMA).parquet(path).select("request_id")
+        left = requests.join(landed, "request_id", "left_anti").orderBy("request_id").limit(at_once)
+        left = left.checkpoint(eager=True)
+        count = left.count()
+        if not count:
+            return made
+        land_responses(fetch_responses(left, fetch, concurrency, per_second), path)
+        made += count
+
+
 def http_fetch(base_url: str, timeout: float = 30.0) -> Fetch:
     """A fetch function for an hourly-weather HTTP API (temperature, precipitation, code)."""
     import json

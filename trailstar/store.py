@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _CATALOG_SCHEMA = ("table_name string, kind string, path string, tag string, rows long, "
                    "committed_at timestamp")
@@ -78,11 +79,13 @@ class TableStore:
         snaps = self._entries(table_name, "snapshot")
         return snaps[-1]["path"] if snaps else None
 
-    def read(self, table_name: str) -> DataFrame:
+    def read(self, table_name: str, schema: StructType | None = None) -> DataFrame:
+        """The current version; a table with partitions that may be empty needs its ``schema``."""
         path = self.current_path(table_name)
         if path is None:
             raise KeyError(f"no committed snapshot of {table_name} under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def has(self, table_name: str) -> bool:
         return self.current_path(table_name) is not None
