@@ -48,6 +48,23 @@ class GeocachingStar:
     run_id: str = ""
 
 
+class StoredStar:
+    """The tables of a finished run, with the fields of GeocachingStar; each is opened when it is used."""
+
+    TABLES = {"dim_user": "dim_user_history", "fact": "fact_treasure_found", "rejects": "fact_rejects",
+              "logs": "treasure_log_clean", "resolved": "fact_resolved"}
+
+    def __init__(self, store: TableStore, run_id: str):
+        self.store, self.run_id = store, run_id
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in GeocachingStar.__dataclass_fields__:
+            raise AttributeError(name)
+        path = self.store.entry(self.TABLES.get(name, name), self.run_id)["path"]
+        table = self.__dict__[name] = self.store.spark.read.parquet(path)
+        return table
+
+
 class GeocachingLoad:
     """Loads the geocaching star from raw tables into ``store``.
 
@@ -176,7 +193,8 @@ SOURCES = ["treasure_log", "treasures", "treasure_stages", "stages", "hunters",
            "countries", "weather_responses"]
 
 
-def geocaching_star(spark: SparkSession, sf_dir: str, reload: bool = False) -> GeocachingStar:
+def geocaching_star(spark: SparkSession, sf_dir: str,
+                    reload: bool = False) -> GeocachingStar | StoredStar:
     """The stored star of the raw tables in ``sf_dir``.
 
     It is loaded if no finished run has read the files as they are now, or if ``reload`` asks
@@ -184,12 +202,7 @@ def geocaching_star(spark: SparkSession, sf_dir: str, reload: bool = False) -> G
     """
     store = warehouse(spark, sf_dir, "geocaching")
     state = input_state(spark, sf_dir, SOURCES)
-    done = None if reload else finished_run(store, state)
-    run_id = done or open_run(store, state)
-    star = GeocachingLoad(spark, RawTables(spark, sf_dir), store, run_id=run_id).run()
-    if not done:
-        close_run(store, run_id)
-    return star
+    return run_night(spark, RawTables(spark, sf_dir), store, state, repeat=reload)
 
 
 class RawBefore:
@@ -207,22 +220,24 @@ class RawBefore:
 
 
 def run_night(spark: SparkSession, raw: RawTables | RawBefore, store: TableStore, state: str,
-              previous: str | None = None) -> GeocachingStar:
+              previous: str | None = None, repeat: bool = False) -> GeocachingStar | StoredStar:
     """One nightly load over the input ``state``, going on from the run ``previous``.
 
-    A night that has finished is not repeated, and one that stopped is taken up again.
+    A night that has finished is not loaded again unless ``repeat`` asks for it, and one that
+    stopped is taken up again.
     """
-    done = finished_run(store, state)
-    run_id = done or open_run(store, state)
+    done = None if repeat else finished_run(store, state)
+    if done:
+        return StoredStar(store, done)
+    run_id = open_run(store, state)
     star = GeocachingLoad(spark, raw, store, run_id=run_id, previous=previous).run()
-    if not done:
-        close_run(store, run_id)
+    close_run(store, run_id)
     return star
 
 
 def two_nights(spark: SparkSession, sf_dir: str,
-               cutoff: _dt.date) -> tuple[TableStore, GeocachingStar, GeocachingStar]:
-    """A lasting warehouse after a first load of what came before ``cutoff``, and after an update."""
+               cutoff: _dt.date) -> tuple:
+    """A lasting warehouse, its star after a load of what came before ``cutoff``, and after an update."""
     store = warehouse(spark, sf_dir, f"geocaching-since-{cutoff.isoformat()}")
     state, raw = input_state(spark, sf_dir, SOURCES), RawTables(spark, sf_dir)
     one = run_night(spark, RawBefore(raw, cutoff), store, f"{state}-first")

@@ -3,16 +3,16 @@
 Each write goes to a new folder; a row appended to a small catalog afterwards makes it the
 current version.  A reader follows the catalog, so a job that stops half way leaves the
 previous version in place, and a rerun can see which steps of a run already committed.
-Everything goes through Spark's readers and writers, so the folder can live on any shared
-file system.
+Everything goes through Spark and its file systems, so the folder can live on any shared one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,11 +49,28 @@ class TableStore:
 
     def _commit(self, table_name: str, kind: str, path: str, tag: str, rows: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = [(table_name, kind, path, tag, int(rows), now)]
-        (self.spark.createDataFrame(row, _CATALOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._catalog_path))
-        self._all().append(dict(table_name=table_name, kind=kind, path=path, tag=tag,
-                                rows=int(rows), committed_at=now))
+        row = dict(table_name=table_name, kind=kind, path=path, tag=tag, rows=int(rows), committed_at=now)
+        self._add_file(json.dumps(row | {"committed_at": now.isoformat(timespec="microseconds")}))
+        self._all().append(row)
+
+    def _add_file(self, line: str) -> None:
+        """Put one small file into the catalog; it gets its name when it is complete."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        name = uuid.uuid4().hex
+        draft, final = (hadoop_path(f"{self._catalog_path}/{n}") for n in (f"_{name}", f"{name}.json"))
+        files = final.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        out = files.create(draft)
+        out.write(bytearray(line.encode()))
+        out.close()
+        if not files.rename(draft, final):
+            raise OSError(f"could not add {final.toString()}")
+
+    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` to a new folder and return its number of rows, counted on the way."""
+        written = Observation()
+        (df.observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").parquet(path, partitionBy=partition_by))
+        return int(written.get["rows"])
 
     def committed_tags(self, table_name: str) -> set[str]:
         return {r["tag"] for r in self._entries(table_name)}
@@ -69,10 +86,7 @@ class TableStore:
                        partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and make it current; returns its path."""
         path = f"{self.root}/{table_name}/v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
-        # An empty table with partitions has no file to take the schema from.
-        rows = self.spark.read.schema(df.schema).parquet(path).count()
-        self._commit(table_name, "snapshot", path, tag, rows)
+        self._commit(table_name, "snapshot", path, tag, self._write(df, path, partition_by))
         return path
 
     def current_path(self, table_name: str) -> str | None:
@@ -99,8 +113,7 @@ class TableStore:
         if tag in self.committed_tags(table_name):
             return 0
         path = f"{self.root}/{table_name}/batch-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self._write(df, path)
         self._commit(table_name, "append", path, tag, rows)
         return rows
 
