@@ -10,7 +10,7 @@ from trailstar import jobs
 from trailstar.operators import history, scd2
 from trailstar.operators.keys import assign_lasting_keys
 from trailstar.plans import facts, users
-from trailstar.plans.geocaching import (SOURCES, GeocachingLoad, geocaching_star, run_night,
+from trailstar.plans.geocaching import (SOURCES, geocaching_star, run_night,
                                         two_nights)
 from trailstar.sources.tables import RawTables
 from trailstar.store import TableStore
