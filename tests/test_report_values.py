@@ -6,6 +6,7 @@ import pytest
 
 from trailstar.plans import reports, survey, users
 from trailstar.plans.geocaching import GeocachingStar
+from trailstar.store import TableStore
 
 
 def rows(df):
@@ -130,3 +131,27 @@ def test_every_extract_adds_a_version(spark):
         ("late", 1, dt.datetime(2024, 2, 20, 7), end, True),
         ("silent", 1, loads[1], end, True)]
     assert sorted(r.user_sk for r in found.collect()) == [1, 2, 3, 4]
+
+
+def test_survey_star_keeps_the_first_delivery_and_notices_new_input(spark, tmp_path):
+    at = lambda hour: dt.datetime(2024, 1, 7, hour, 30)
+    answers = [(1, at(9), 1, "t"), (1, at(11), 1, "t"), (2, at(9), 2, None), (3, None, 1, "t"),
+               (4, at(9), None, "t"), (5, at(10), 9, "u")]
+    people = spark.createDataFrame([(1, survey.PARTICIPANT, 1), (2, "OTHER", None)],
+                                   "user_id long, role string, location_sk long")
+    places = spark.createDataFrame([(1, "Port Avon Vale", "Vale")],
+                                   "location_sk long, location string, country string")
+
+    def load(state, rows_):
+        store = TableStore(spark, str(tmp_path))
+        return survey.stored_star(store, state, spark.createDataFrame(
+            rows_, "response_id long, answered_at timestamp_ntz, user_id long, title string"), people, places)
+
+    star = load("one", answers)
+    assert sorted(rows(survey.hours(star))) == [(9,), (10,), (11,)]
+    assert rows(survey.people_by_date(star)) == [(2024010709, "Sunday", 2), (2024010710, "Sunday", 1)]
+    assert rows(survey.responses_by_topic(star)) == [("t", 1)]
+    assert rows(survey.people_by_location(star)) == [("Port Avon Vale", "Avon Vale", 1)]
+    assert star.dimtopic.count() == 3
+    assert load("one", []).fact.count() == 3  # not loaded again
+    assert load("two", answers[:1]).fact.count() == 1

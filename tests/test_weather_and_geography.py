@@ -3,6 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from helpers import bag
 from trailstar.plans import geography, weather
 from trailstar.schemas import RAW_SCHEMAS
 from trailstar.sources import xml_geo
@@ -127,3 +128,27 @@ def test_country_lookup_by_parent_name(spark):
     got = {r["city_name"]: r["country_code"] for r in
            xml_geo.cities_by_country_name(xml_geo.parse_documents(_files(spark)), countries).collect()}
     assert got["X's Ford"] == "QA" and got["Only"] is None
+
+
+def test_xml_files_are_split_within_a_document(spark, tmp_path):
+    city = '<city ci_name="Avon &gt; Vale" city_id="AAAAAAAAAAAAAAAAAAAAAA==" post="01"><geo><lat>1.5</lat>' \
+           '<long>2</long></geo></city>'
+    body = "".join(f'<country co_name="Land {i}" sc="L{i}" lc="LL{i}">\n{city * (1 + i % 3)}</country>\n'
+                   f'<country co_name="a > b/ {i}" sc="E{i}" lc="EE{i}"/>' for i in range(200))
+    documents = {"a.xml": f'<?xml version="1.0" encoding="UTF-8"?>\n<CountryList>{body}</CountryList>\n',
+                 "b.xml": '<CountryList><country co_name="Alone" sc="A" lc="AA"></country></CountryList>',
+                 "c.xml": "<CountryList/>"}
+    for name, text in documents.items():
+        (tmp_path / name).write_text(text)
+    whole = xml_geo.parse_documents(spark.createDataFrame(list(documents.items()), "file_name string, content string"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        files = xml_geo.read_documents(spark, str(tmp_path))
+        assert files.rdd.getNumPartitions() > 10
+        split = xml_geo.parse_documents(files)
+        for rows in (xml_geo.countries, xml_geo.cities):
+            assert bag(rows(split).collect()) == bag(rows(whole).collect())
+        assert split.count() == 401
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

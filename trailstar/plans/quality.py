@@ -6,39 +6,40 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _references(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no parent key."""
-    keys = parent.select(F.col(parent_col).alias(col)).distinct()
-    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+def _orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """Number of child rows whose non-NULL ``col`` matches no parent key.
+
+    Rows are counted per key first, so a key with very many rows is one row in the join.
+    """
+    per_key = child.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n"))
+    return (per_key.join(parent.select(F.col(parent_col).alias(col)), col, "left_anti")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
 
 
 def check_constraints(spark: SparkSession, raw) -> DataFrame:
     """Eight key, not-null and reference rules with their violation counts (0 when none).
 
-    Each rule is one aggregate or anti-join; the eight one-row results are unioned, so the
+    Each rule reads the one column that it judges.  The eight one-row results are unioned, so the
     output is eight rows however large the tables are.
     """
     log, hunters = raw.treasure_log, raw.hunters
     dup_ids = (log.groupBy("id").count().filter(F.col("count") > 1)
                .agg(F.count(F.lit(1)).alias("violations")))
 
-    def count_of(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations"))
-
     rules = [
         ("treasure_log.id unique", dup_ids),
         ("treasure_log.hunter_id references hunters",
-         count_of(_references(log, "hunter_id", hunters, "id"))),
+         _orphans(log, "hunter_id", hunters, "id")),
         ("treasure_log.treasure_id references treasures",
-         count_of(_references(log, "treasure_id", raw.treasures, "id"))),
+         _orphans(log, "treasure_id", raw.treasures, "id")),
         ("treasure_log.session_start not null",
          log.agg(F.count_if(F.col("session_start").isNull()).alias("violations"))),
         ("treasures.owner_id references hunters",
-         count_of(_references(raw.treasures, "owner_id", hunters, "id"))),
+         _orphans(raw.treasures, "owner_id", hunters, "id")),
         ("cities.country_code references countries",
-         count_of(_references(raw.cities, "country_code", raw.countries, "code"))),
+         _orphans(raw.cities, "country_code", raw.countries, "code")),
         ("treasure_stages.stages_id references stages",
-         count_of(_references(raw.treasure_stages, "stages_id", raw.stages, "id"))),
+         _orphans(raw.treasure_stages, "stages_id", raw.stages, "id")),
         ("stages.visibility not null",
          raw.stages.agg(F.count_if(F.col("visibility").isNull()).alias("violations"))),
     ]

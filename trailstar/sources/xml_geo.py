@@ -1,14 +1,14 @@
 """The XML geography export: one document per file, countries with nested cities.
 
-Documents are held in a table column, so they are parsed with ``from_xml`` and a declared
-schema (no inference: inference would turn postal codes into numbers and a lone city into a
-struct).  Each document is parsed inside the task that holds its row; files are the unit of
-parallelism.
+Documents are parsed with ``from_xml`` and a declared schema (no inference: inference would turn
+postal codes into numbers and a lone city into a struct).  Those held in a table column are parsed
+whole, inside the task that holds the row.  Files can be read by ``read_documents`` instead, which
+deals the countries of a large file to many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailstar.schemas import XML_DOCUMENT_SCHEMA
@@ -21,6 +21,28 @@ def parse_documents(files: DataFrame) -> DataFrame:
             .select("file_name", F.explode("_doc.country").alias("country")))
 
 
+#: Declarations and the root element around the countries.
+_AROUND = r"<\?[^>]*\?>|</?CountryList[^>]*>"
+#: Nothing but countries without content, which have no closing tag.
+_CLOSED = r"""^\s*(?:<country\b(?:[^"'<>/]++|"[^"]*+"|'[^']*+')*+/>\s*)*+$"""
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """XML files as pieces for ``parse_documents``: file_name and a small document as content.
+
+    Files are cut after each country that has content, so Spark can split them at any size.  A piece
+    also has the countries without content that stand before its last one.  Comments and character
+    data that hold a country's closing tag are not supported.
+    """
+    text = F.regexp_replace("value", _AROUND, "")
+    end = F.when(F.col("value").rlike(_CLOSED), "").otherwise("</country>")
+    return (spark.read.text(path, lineSep="</country>")
+            .select(F.col("_metadata.file_name").alias("file_name"), text.alias("value"))
+            .filter(F.trim(F.regexp_replace("value", r"\s+", " ")) != "")
+            .select("file_name", F.concat(F.lit("<CountryList>"), "value", end, F.lit("</CountryList>"))
+                    .alias("content")))
+
+
 def decode_city_id(text) -> F.Column:
     """16 bytes from base64 text; NULL when the text is not valid base64 of exactly 16 bytes."""
     raw = F.try_to_binary(F.col(text) if isinstance(text, str) else text, F.lit("base64"))
