@@ -1,15 +1,15 @@
 """Remove long strings that an earlier document already holds.
 
-Prefix doubling over a distributed text: positions are ranked by longer and longer prefixes,
-and a position leaves as soon as its rank is unique.  Three things keep it small.
+Positions of a distributed text are compared by longer and longer strings that start there, and a
+position leaves as soon as no other has its string.  Three things keep it small.
 
-* Ranks start at chosen positions only.  In every window of ``length`` bytes the 16-byte gram
+* Only chosen positions are compared.  In every window of ``length`` bytes the 16-byte gram
   with the smallest hash is the window's anchor, so equal windows have equal anchors.  An
   anchor stands for all windows that chose it (its region), about 17 of them.
 * Equal regions, the inside of a copied passage, are settled as one.
-* Names instead of rank numbers: hashes of 16, then about 33, then ``length`` bytes.  Two
-  positions have the same name exactly if they have the same rank, and a name needs no round
-  trip to be made.  Names that decide about removal have 128 bits.
+* Strings are compared by name: hashes of 16, then about 33, then ``length`` bytes.  A name needs
+  no round trip to be made, as a rank among all suffixes would.  Names that decide about removal
+  have 128 bits.
 
 Documents stay in blocks, files in the shared folder.  In each round a block sends every name
 once to the task that compares names, and gets one bit back for each: first whether a gram is
