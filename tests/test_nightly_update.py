@@ -104,3 +104,26 @@ def test_one_pass_history_equals_merges(spark):
         assert bag(seen.collect()) == bag(dim.drop("sk").collect())
     assert bag(history.current(found).select(*dim.drop("sk").columns).collect()) == \
         bag(dim.drop("sk").collect())
+
+
+def test_lookups_leave_the_logs_in_place(spark, sf001, monkeypatch):
+    star = geocaching_star(spark, sf001)
+    raw = RawTables(spark, sf001)
+    attributes = facts.treasure_attributes(raw.treasures, star.treasure_profile, raw.cities).checkpoint()
+
+    def look_up():
+        return facts.resolve_found_logs(star.logs, star.dim_user, attributes, star.dim_day,
+                                        star.weather_history, dt.datetime(2026, 1, 1), True)
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the tables were too large for Spark to choose a broadcast
+    try:
+        plan = lambda: look_up()._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" not in plan()
+        small = bag(look_up().collect())
+        monkeypatch.setattr(facts, "SMALL_ROWS", 0)
+        assert "SortMergeJoin" in plan()
+        assert bag(look_up().collect()) == small
+    finally:
+        spark.conf.set(threshold, before)

@@ -5,10 +5,10 @@ lookup leaves a NULL key rather than dropping the row; the resolved rows are sta
 split into facts (every key found) and rejects (first failed lookup).  Facts plus rejects
 always equal the eligible logs.
 
-Join strategy: the calendar is bounded by its date range and broadcast explicitly; the user
-dimension, treasure attributes and hourly rain grow with the data and are left to adaptive
-execution, which broadcasts them only when their measured size is small and otherwise
-splits the hot hunter or treasure across tasks (skew join).
+Join strategy: the calendar is bounded by its date range and broadcast explicitly.  The user
+dimension, treasure attributes and rain per day grow with the data.  They are counted and broadcast
+while they are small, so that the logs, which are many more, stay where they are.  Beyond that
+adaptive execution splits the hot hunter or treasure across tasks (skew join).
 """
 
 from __future__ import annotations
@@ -20,12 +20,20 @@ from pyspark.sql import functions as F
 
 from trailstar.functions import expressions as X
 from trailstar.operators.keys import assign_dense_keys
-from trailstar.plans.weather import rain_by_city_hour
+from trailstar.plans.weather import rain_by_city_day
 
 FACT_COLUMNS = ["treasure_found_id", "log_id", "hunter_id", "dim_day_sk", "dim_treasure_type_sk",
                 "dim_user_sk", "rain_id", "duration", "creation_date", "constant"]
 REJECT_REASONS = ["unknown_user", "unknown_treasure_type", "unknown_day"]
 
+#: Lookup tables of up to so many rows (about 50 MB in memory) are sent to every executor.
+SMALL_ROWS = 300_000
+
+
+def sent_if_small(lookup: DataFrame) -> DataFrame:
+    """``lookup`` marked for a broadcast join, unless it has more than SMALL_ROWS rows."""
+    return F.broadcast(lookup) if lookup.count() <= SMALL_ROWS else lookup
+
 
 def treasure_attributes(treasures: DataFrame, profile: DataFrame, cities: DataFrame) -> DataFrame:
     """Per treasure: its type key and the trimmed name of its city (one row per treasure)."""
@@ -46,14 +54,16 @@ def resolve_found_logs(logs: DataFrame, dim_user: DataFrame, attributes: DataFra
                         "scd_version")
     in_version = ((F.col("hunter_id") == F.col("_uid")) & (F.col("log_time") < F.col("scd_end"))
                   & ((F.col("log_time") >= F.col("scd_start")) | (F.col("scd_version") == 1)))
-    with_user = found.join(u, in_version, "left")
+    with_user = found.join(sent_if_small(u), in_version, "left")
     days = F.broadcast(dim_day.select(F.col("date").alias("_day"), "day_sk"))
     resolved = (with_user
-                .join(attributes, "treasure_id", "left")
+                .join(sent_if_small(attributes), "treasure_id", "left")
                 .withColumn("_day", F.to_date("session_start"))
                 .join(days, "_day", "left")
                 .withColumn("hour_ts", X.hour_of("log_time"))
-                .join(rain_by_city_hour(weather), ["city_key", "hour_ts"], "left"))
+                .withColumn("rain_day", F.to_date("log_time"))
+                .join(sent_if_small(rain_by_city_day(weather)), ["city_key", "rain_day"], "left")
+                .withColumn("rain_id", F.get("rain_ids", F.hour("log_time"))))
     return resolved.select(
         F.col("id").alias("log_id"), "hunter_id", "treasure_id",
         F.col("day_sk").alias("dim_day_sk"),
