@@ -85,15 +85,18 @@ def changed_values(before: DataFrame, now: DataFrame, columns: list[str], key: l
             .select(*key).distinct())
 
 
-def outdated(resolved: DataFrame, users: DataFrame, treasures: DataFrame, hours: DataFrame) -> DataFrame:
+def outdated(resolved: DataFrame, users: DataFrame, treasures: DataFrame,
+             hours: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolved logs with a lookup in one of the changed ``users`` (user_id), ``treasures``
-    (treasure_id) or ``hours`` of weather (city_key, hour_ts)."""
+    (treasure_id) or ``hours`` of weather (city_key, hour_ts), and all other resolved logs."""
+    users = users.select(F.col("user_id").alias("hunter_id"), F.lit(True).alias("_u"))
     flagged = (resolved
-               .join(users.select(F.col("user_id").alias("hunter_id"), F.lit(True).alias("_u")),
-                     "hunter_id", "left")
-               .join(treasures.withColumn("_t", F.lit(True)), "treasure_id", "left")
-               .join(hours.withColumn("_h", F.lit(True)), ["city_key", "hour_ts"], "left"))
-    return flagged.filter(F.coalesce("_u", "_t", "_h").isNotNull()).select(*resolved.columns)
+               .join(sent_if_small(users), "hunter_id", "left")
+               .join(sent_if_small(treasures.withColumn("_t", F.lit(True))), "treasure_id", "left")
+               .join(sent_if_small(hours.withColumn("_h", F.lit(True))), ["city_key", "hour_ts"], "left"))
+    changed = F.coalesce("_u", "_t", "_h").isNotNull()
+    return (flagged.filter(changed).select(*resolved.columns),
+            flagged.filter(~changed).select(*resolved.columns))
 
 
 def as_logs(resolved: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,26 +140,34 @@ class GeocachingLoad:
             return resolved, self._step("find_totals", lambda: facts.find_totals(resolved))
         stored = self._before("fact_resolved")
 
-        def outdated() -> DataFrame:
+        @cache
+        def parted() -> tuple[DataFrame, DataFrame]:
+            """Stored logs to look up again, and those to carry over."""
             first = lambda days: days.agg(F.min("date")).first()[0]
             if first(dim_day) != first(self._before("dim_day")):
-                return stored  # an earlier first day gives every day another key
+                return stored, stored.limit(0)  # an earlier first day gives every day another key
             versions = ["user_id", "user_sk", "scd_start", "scd_end", "scd_version"]
             hours = weather.rain_by_city_hour
-            return facts.outdated(
-                stored,
+            changed = [
                 facts.changed_values(self._before("dim_user_history"), dim_user, versions, ["user_id"]),
                 facts.changed_values(self._before("treasure_attributes"), attributes,
                                      attributes.columns, ["treasure_id"]),
                 facts.changed_values(hours(self._before("weather_history")), hours(hourly),
-                                     ["city_key", "hour_ts", "rain_id"], ["city_key", "hour_ts"]))
+                                     ["city_key", "hour_ts", "rain_id"], ["city_key", "hour_ts"])]
+            return facts.outdated(stored, *[c.checkpoint(eager=True) for c in changed])
 
-        went = self._step("fact_outdated", outdated)
+        def carried() -> DataFrame:
+            treasure_ids = self._before("treasure_attributes").select("treasure_id")
+            if treasure_ids.count() == treasure_ids.distinct().count():
+                return parted()[1]
+            # Logs of a repeated treasure have several rows, which go together.
+            return stored.join(went.select("log_id"), "log_id", "left_anti")
+
+        went = self._step("fact_outdated", lambda: parted()[0])
         again = facts.as_logs(went)
         came = self._step("fact_renewed", lambda: look_up(
             again.unionByName(new_logs.select(*again.columns))))
-        resolved = self._step("fact_resolved", lambda: stored.join(
-            went.select("log_id"), "log_id", "left_anti").unionByName(came))
+        resolved = self._step("fact_resolved", lambda: carried().unionByName(came))
         return resolved, self._step("find_totals", lambda: facts.find_totals(
             came, went, self._before("find_totals")))
 
