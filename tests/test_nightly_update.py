@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trailstar import jobs
 from trailstar.operators import history, scd2
 from trailstar.operators.keys import assign_lasting_keys
-from trailstar.plans import facts, users
+from trailstar.plans import facts, predict, users
 from trailstar.plans.geocaching import (SOURCES, geocaching_star, run_night,
                                         two_nights)
 from trailstar.sources.tables import RawTables
@@ -127,3 +127,11 @@ def test_lookups_leave_the_logs_in_place(spark, sf001, monkeypatch):
         assert bag(look_up().collect()) == small
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_training_tasks_hold_few_finds(spark, monkeypatch):
+    monkeypatch.setattr(predict, "TASK_ROWS", 100)
+    finds = spark.range(5000).select(F.col("id").cast("string").alias("log_id")).coalesce(1)
+    parts = predict.in_even_parts(finds).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(p["count"] for p in parts) == 5000
+    assert max(p["count"] for p in parts) < 200

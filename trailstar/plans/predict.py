@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 NUMERIC = ["difficulty", "terrain", "size", "visibility", "hour_of_day", "day_of_week"]
 CATEGORICAL = ["experience_level", "rain_category"]
+#: About as many finds are held by one task while the model is trained.
+TASK_ROWS = 250_000
 
 
 def training_rows(star) -> DataFrame:
@@ -38,6 +40,12 @@ def split(rows: DataFrame, holdout_percent: int = 20) -> tuple[DataFrame, DataFr
     return rows.filter(bucket >= holdout_percent), rows.filter(bucket < holdout_percent)
 
 
+def in_even_parts(rows: DataFrame) -> DataFrame:
+    """The same rows in partitions of about TASK_ROWS; files may hold any number of them."""
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+    return rows.repartition(parts, "log_id").sortWithinPartitions("log_id")
+
+
 def fit(train: DataFrame, max_iter: int = 15, seed: int = 7):
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     stages += [OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
@@ -46,7 +54,8 @@ def fit(train: DataFrame, max_iter: int = 15, seed: int = 7):
                                outputCol="features"),
                GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
                             maxDepth=3, seed=seed)]
-    return Pipeline(stages=stages).fit(train.withColumn("label", F.col("duration").cast("double")))
+    return Pipeline(stages=stages).fit(in_even_parts(train).withColumn(
+        "label", F.col("duration").cast("double")))
 
 
 def predict_find_duration(star, holdout_percent: int = 20) -> DataFrame:
