@@ -1,12 +1,15 @@
 import os
+import tracemalloc
 import zlib
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from trailstar.llm import token_files
-from trailstar.llm.storage import open_file
+from trailstar.llm.storage import gathered, open_file
 from trailstar.llm.token_files import TokenFile, read_documents, write_token_files
 from trailstar.session import scratch_path
 
@@ -59,3 +62,18 @@ def test_codes_of_any_size(tmp_path):
 def test_empty_table(make_docs, tokenizer_file):
     assert token_files.tokenize_documents(make_docs(["a"]).filter("false"),
                                           tokenizer_file).count() == 0
+
+
+def test_memory_of_a_task_with_many_different_words(tokenizer_file):
+    words = (f"{i * 2654435761 % 2**32:x}" for i in range(900_000))  # made up: no word twice
+    texts = pa.array([" ".join(islice(words, 30_000)) for _ in range(30)])
+    batches = [pa.record_batch([texts[i:i + 1]], ["text"]) for i in range(len(texts))]
+    encoder = token_files.CachedEncoder(tokenizer_file)
+    tracemalloc.start()
+    try:
+        for batch in gathered(iter(batches), token_files.BATCH_BYTES):
+            encoder.encode(batch.column(0))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200e6

@@ -33,8 +33,8 @@ MAGIC = b"DAC1"
 BLOCK = 512
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 4_000_000
-#: Texts of about this size are encoded at a time.
-BATCH_BYTES = 8 << 20
+#: Texts of about this size are encoded at a time, which takes many times their memory.
+BATCH_BYTES = 2 << 20
 #: Tokens that are read back at a time, at least those of one document.
 READ_TOKENS = 1_000_000
 #: Stored for a null doc_id.
