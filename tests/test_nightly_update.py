@@ -7,9 +7,9 @@ from helpers import bag
 from pyspark.sql import functions as F
 
 from trailstar import jobs
-from trailstar.operators import history, scd2
+from trailstar.operators import history, keys, scd2
 from trailstar.operators.keys import assign_lasting_keys
-from trailstar.plans import facts, predict, users
+from trailstar.plans import facts, predict, users, weather
 from trailstar.plans.geocaching import (SOURCES, geocaching_star, run_night,
                                         two_nights)
 from trailstar.sources.tables import RawTables
@@ -135,3 +135,39 @@ def test_training_tasks_hold_few_finds(spark, monkeypatch):
     parts = predict.in_even_parts(finds).groupBy(F.spark_partition_id()).count().collect()
     assert sum(p["count"] for p in parts) == 5000
     assert max(p["count"] for p in parts) < 200
+
+
+@pytest.mark.parametrize("largest", [1_000_000, 1])
+def test_ids_get_dense_keys_in_byte_order(spark, monkeypatch, largest):
+    monkeypatch.setattr(keys, "LARGEST_GROUP", largest)
+    ids = [b"", b"\x00", b"\x00\x01", b"\x00\x01\x05", b"\x00\x01\x90", b"\x7f\xff", b"\x80", b"\xff\x00\x01"]
+    rows = spark.createDataFrame([(bytearray(i),) for i in reversed(ids)] + [(None,)], "id binary")
+    got = {r.id: r.k for r in keys.assign_dense_keys_to_ids(rows, "id", "k").collect()}
+    assert got == {i: n for n, i in enumerate([None, *ids], 1)}
+
+
+def test_facts_are_numbered_without_a_copy_of_them(spark, sf001):
+    star = geocaching_star(spark, sf001)
+    numbered = facts.number_facts(facts.accepted(star.resolved))
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "fact_resolved" in str(numbered.inputFiles()) and "log_id" in plan
+    assert not any("LogicalRDD" in line and "log_id" in line for line in plan.splitlines())
+
+
+def test_a_month_of_weather_is_one_row(spark):
+    hours = [("Ash", dt.datetime(2024, 1, 31, 23), 2), ("Ash", dt.datetime(2024, 1, 1, 0), 1),
+             ("Ash", dt.datetime(2024, 1, 31, 22), 3), ("Ash", dt.datetime(2024, 2, 29, 5), 1)]
+    table = spark.createDataFrame(hours, "city_key string, hour_ts timestamp_ntz, rain_id int")
+    months = weather.codes_by_month(table, F.col("rain_id"))
+    assert months.count() == 2
+    without = [(dt.datetime(2024, 1, 31, 21), None), (dt.datetime(2024, 2, 1, 5), None)]
+    asked = table.select("hour_ts", "rain_id").unionByName(
+        spark.createDataFrame(without, "hour_ts timestamp_ntz, rain_id int"))
+    found = asked.withColumn("month", F.trunc("hour_ts", "month")).join(months, "month")
+    assert all(r.got == r.rain_id for r in found.select("rain_id", weather.code_at("hour_ts").alias("got")).collect())
+
+
+def test_tables_are_stored_small(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write_snapshot("numbers", spark.range(10))
+    assert all(".zstd." in f for f in store.read("numbers").inputFiles())

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailstar.session import checkpoint_root
@@ -45,6 +45,29 @@ def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, start:
             .drop("_pid", "_pos", "_offset"))
 
 
+#: Ids that begin with the same two bytes are numbered in one task, up to so many of them.
+LARGEST_GROUP = 1_000_000
+
+
+def assign_dense_keys_to_ids(df: DataFrame, id_col: str, key_col: str) -> DataFrame:
+    """Add ``key_col`` = 1 .. n in ascending order of the binary column ``id_col``.
+
+    Ids are counted by their first two bytes, so a row's key is the number of ids in earlier groups plus
+    its place in its own.  Rows are shuffled once and not staged, but ``df`` is read twice, so it must be
+    a stored table.  If too many ids begin alike, ``assign_dense_keys`` splits them by range instead.
+    """
+    grouped = df.withColumn("_group", F.coalesce(F.substring(id_col, 1, 2), F.lit(b"")))
+    counts = grouped.groupBy("_group").agg(F.count("*").alias("_n")).checkpoint(eager=True)
+    if (counts.agg(F.max("_n")).first()[0] or 0) > LARGEST_GROUP:
+        return assign_dense_keys(df, [id_col], key_col)
+    # At most 65,537 rows, whatever the size of the table.
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(id_col))
+    return (grouped.withColumn("_place", place).join(F.broadcast(offsets), "_group")
+            .withColumn(key_col, F.col("_offset") + F.col("_place")).drop("_group", "_place", "_offset"))
+
+
 def max_key(df: DataFrame, key_col: str) -> int:
     """Largest stored key, 0 for an empty table (one scalar to the driver)."""
     value = df.agg(F.max(key_col)).first()[0]

@@ -6,7 +6,7 @@ split into facts (every key found) and rejects (first failed lookup).  Facts plu
 always equal the eligible logs.
 
 Join strategy: the calendar is bounded by its date range and broadcast explicitly.  The user
-dimension, treasure attributes and rain per day grow with the data.  They are counted and broadcast
+dimension, treasure attributes and rain per month grow with the data.  They are counted and broadcast
 while they are small, so that the logs, which are many more, stay where they are.  Beyond that
 adaptive execution splits the hot hunter or treasure across tasks (skew join).
 """
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailstar.functions import expressions as X
-from trailstar.operators.keys import assign_dense_keys
-from trailstar.plans.weather import rain_by_city_day
+from trailstar.operators.keys import assign_dense_keys_to_ids
+from trailstar.plans.weather import code_at, codes_by_month, rain_by_city_hour
 
 FACT_COLUMNS = ["treasure_found_id", "log_id", "hunter_id", "dim_day_sk", "dim_treasure_type_sk",
                 "dim_user_sk", "rain_id", "duration", "creation_date", "constant"]
@@ -61,9 +61,10 @@ def resolve_found_logs(logs: DataFrame, dim_user: DataFrame, attributes: DataFra
                 .withColumn("_day", F.to_date("session_start"))
                 .join(days, "_day", "left")
                 .withColumn("hour_ts", X.hour_of("log_time"))
-                .withColumn("rain_day", F.to_date("log_time"))
-                .join(sent_if_small(rain_by_city_day(weather)), ["city_key", "rain_day"], "left")
-                .withColumn("rain_id", F.get("rain_ids", F.hour("log_time"))))
+                .withColumn("month", F.trunc("log_time", "month"))
+                .join(sent_if_small(codes_by_month(rain_by_city_hour(weather), F.col("rain_id"))),
+                      ["city_key", "month"], "left")
+                .withColumn("rain_id", code_at("log_time")))
     return resolved.select(
         F.col("id").alias("log_id"), "hunter_id", "treasure_id",
         F.col("day_sk").alias("dim_day_sk"),
@@ -93,8 +94,9 @@ def outdated(resolved: DataFrame, users: DataFrame, treasures: DataFrame,
     flagged = (resolved
                .join(sent_if_small(users), "hunter_id", "left")
                .join(sent_if_small(treasures.withColumn("_t", F.lit(True))), "treasure_id", "left")
-               .join(sent_if_small(hours.withColumn("_h", F.lit(True))), ["city_key", "hour_ts"], "left"))
-    changed = F.coalesce("_u", "_t", "_h").isNotNull()
+               .withColumn("month", F.trunc("hour_ts", "month"))
+               .join(sent_if_small(codes_by_month(hours, F.lit(1))), ["city_key", "month"], "left"))
+    changed = F.coalesce(F.col("_u"), F.col("_t"), code_at("hour_ts") == 1).isNotNull()
     return (flagged.filter(changed).select(*resolved.columns),
             flagged.filter(~changed).select(*resolved.columns))
 
@@ -141,5 +143,6 @@ def rejects(resolved: DataFrame, *others: str) -> DataFrame:
 
 def number_facts(facts: DataFrame) -> DataFrame:
     """treasure_found_id = 1..n in ascending (unsigned byte) order of log id."""
-    keyed = assign_dense_keys(facts, ["log_id"], "treasure_found_id")
+    columns = [c for c in FACT_COLUMNS if c != "treasure_found_id"]
+    keyed = assign_dense_keys_to_ids(facts.select(*columns), "log_id", "treasure_found_id")
     return keyed.select(*FACT_COLUMNS)
