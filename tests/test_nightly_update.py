@@ -171,3 +171,20 @@ def test_tables_are_stored_small(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write_snapshot("numbers", spark.range(10))
     assert all(".zstd." in f for f in store.read("numbers").inputFiles())
+
+
+def test_an_update_writes_and_compares_new_logs_only(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write_snapshot("logs", spark.range(100), "one")
+    store.extend_snapshot("logs", "one", "two", spark.range(100, 103))
+    store.extend_snapshot("logs", "two", "three", spark.range(103, 104))
+    again = TableStore(spark, str(tmp_path))
+    assert [again.read_version("logs", t).count() for t in ("one", "two", "three")] == [100, 103, 104]
+    assert again.read("logs").count() == again.entry("logs", "three")["rows"] == 104
+    assert spark.read.parquet(again.entry("logs", "three")["path"]).count() == 1
+    log = lambda i, *day: (bytearray([i]), dt.datetime(*day) if day else None)
+    old = [log(1, 2024, 1, 1), log(1, 2024, 1, 1), log(2, 2024, 1, 2), log(3)]
+    new = [log(4, 2024, 1, 2), log(5, 2024, 1, 3), log(6)]
+    before, now = (spark.createDataFrame(r, "id binary, log_time timestamp_ntz") for r in (old, old + new))
+    read = users.logs_of_changed_days(now, users.logs_per_day(before), users.logs_per_day(now))
+    assert sorted(r.id[0] for r in read.collect()) == [2, 3, 4, 5, 6]

@@ -61,8 +61,7 @@ class StoredStar:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in GeocachingStar.__dataclass_fields__:
             raise AttributeError(name)
-        path = self.store.entry(self.TABLES.get(name, name), self.run_id)["path"]
-        table = self.__dict__[name] = self.store.spark.read.parquet(path)
+        table = self.__dict__[name] = self.store.read_version(self.TABLES.get(name, name), self.run_id)
         return table
 
 
@@ -91,7 +90,7 @@ class GeocachingLoad:
         return self._stored(name, self.run_id)
 
     def _stored(self, name: str, run_id: str) -> DataFrame:
-        return self.spark.read.parquet(self.store.entry(name, run_id)["path"])
+        return self.store.read_version(name, run_id)
 
     def _before(self, name: str) -> DataFrame:
         return self._stored(name, self.previous)
@@ -99,13 +98,17 @@ class GeocachingLoad:
     def _logs(self) -> tuple[DataFrame, DataFrame]:
         """All distinct logs, and those that the previous run had not seen."""
         raw = self.raw.treasure_log
+        days = self._step("log_days", lambda: users.logs_per_day(raw))
         if self.previous is None:
             logs = self._step("treasure_log_clean", lambda: users.distinct_logs(raw))
             return logs, logs
+        if self.store.entry("log_days", self.previous) is not None:
+            raw = users.logs_of_changed_days(raw, self._before("log_days"), days)
         new = self._step("treasure_log_new", lambda: users.distinct_logs(
             raw.join(self._before("treasure_log_clean").select("id"), "id", "left_anti")))
-        return self._step("treasure_log_clean", lambda: self._before("treasure_log_clean")
-                          .unionByName(new)), new
+        if self.store.entry("treasure_log_clean", self.run_id) is None:
+            self.store.extend_snapshot("treasure_log_clean", self.previous, self.run_id, new)
+        return self._stored("treasure_log_clean", self.run_id), new
 
     def _weather(self) -> DataFrame:
         responses = self.raw.weather_responses

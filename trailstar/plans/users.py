@@ -39,6 +39,18 @@ def distinct_logs(treasure_log: DataFrame) -> DataFrame:
     return treasure_log.dropDuplicates(["id"])
 
 
+def logs_per_day(treasure_log: DataFrame) -> DataFrame:
+    """Rows of each day of visits, copies included, and a hash of their ids."""
+    return treasure_log.groupBy(F.to_date("log_time").alias("log_day")).agg(
+        F.count("*").alias("rows"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+
+
+def logs_of_changed_days(treasure_log: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """Logs of the days that have other rows ``now`` than ``before`` (see ``logs_per_day``)."""
+    changed = now.exceptAll(before).select(F.col("log_day").alias("_day"))
+    return treasure_log.join(F.broadcast(changed), F.to_date("log_time").eqNullSafe(F.col("_day")), "left_semi")
+
+
 def hunters_per_extract(hunters: DataFrame, strict: bool = False) -> DataFrame:
     """One row per (extract_date, id).  With ``strict``, two different rows for one id fail."""
     cols = ["extract_date", "id", *HUNTER_COLUMNS]
