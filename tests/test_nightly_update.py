@@ -14,6 +14,8 @@ from trailstar.plans.geocaching import (SOURCES, geocaching_star, run_night,
                                         two_nights)
 from trailstar.sources.tables import RawTables
 from trailstar.store import TableStore
+from trailstar.streaming.jobs import STREAM_FACT_COLUMNS, stream_fact_treasure_found
+from trailstar.streaming.runner import table_stream
 from trailstar.warehouse import input_state
 
 
@@ -188,3 +190,15 @@ def test_an_update_writes_and_compares_new_logs_only(spark, tmp_path):
     before, now = (spark.createDataFrame(r, "id binary, log_time timestamp_ntz") for r in (old, old + new))
     read = users.logs_of_changed_days(now, users.logs_per_day(before), users.logs_per_day(now))
     assert sorted(r.id[0] for r in read.collect()) == [2, 3, 4, 5, 6]
+
+
+def test_a_stream_stages_only_what_it_stores(spark, sf001, tmp_path, monkeypatch):
+    frame, staged = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    star, raw = geocaching_star(spark, sf001), RawTables(spark, sf001)
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: staged.append(self.columns) or
+                        checkpoint(self, *a, **k))
+    stored = stream_fact_treasure_found(table_stream(spark, sf001, "treasure_log"), star, raw.treasures, raw.cities,
+                                        TableStore(spark, str(tmp_path / "store")), str(tmp_path / "state"))
+    assert stored.count() == star.fact.count()
+    assert staged == [[*STREAM_FACT_COLUMNS, "log_date"]]

@@ -59,7 +59,9 @@ def stream_fact_treasure_found(logs: DataFrame, star, treasures: DataFrame, citi
         resolved = facts.resolve_found_logs(new.withColumnRenamed("log_id", "id"), star.dim_user,
                                             attributes, star.dim_day, star.weather_history, now,
                                             logs_are_distinct=True)
-        resolved = resolved.withColumn("log_date", F.to_date("log_time")).checkpoint(eager=True)
+        # Only what is stored is staged, so that a batch takes little room.
+        resolved = resolved.withColumn("log_date", F.to_date("log_time")).select(
+            *STREAM_FACT_COLUMNS, "log_date").checkpoint(eager=True)
         store.append("fact_stream_rejects", facts.rejects(resolved, "log_date"), tag)
         store.append("fact_stream",
                      facts.accepted(resolved).select(*STREAM_FACT_COLUMNS, "log_date"), tag)
